@@ -18,8 +18,11 @@ this linear in the input instead of quadratic in the largest crash:
   rows with bounded-size arrays. Only crashes above the budget pay for the
   salting; all others join as usual.
 
-``keep_frequent_values`` is a semi-join against a top-k list, the one place a
-broadcast is forced: the list has at most ``k`` rows.
+Broadcasts are forced only for tables with a size bound that does not grow
+with the data: the top-k list of ``keep_frequent_values`` (at most ``k``
+rows) and the hot-key table of ``pair_join`` (at most ``max_hot_keys``
+rows). Every other join strategy is left to Spark's adaptive execution,
+which decides from measured sizes at run time.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ DEFAULT_PAIR_BUDGET = 2_000_000
 # Upper limit of the buckets one hot key is split into (limits replication of
 # the smaller side; the result stays exact whatever the limit).
 DEFAULT_MAX_SALTS = 1024
+# Most keys salted by one join: bounds the broadcast hot-key table.
+DEFAULT_MAX_HOT_KEYS = 100_000
 # Largest array built when expanding a weight into rows.
 EXPAND_CHUNK = 4096
 
@@ -44,7 +49,7 @@ def keep_frequent_values(df: DataFrame, column: str, top_values: DataFrame) -> D
     ``top_values`` must be a top-k result (at most k rows), which makes the
     broadcast safe. NULL in the list matches nothing.
     """
-    return df.join(F.broadcast(top_values.select(column).distinct()), column, "left_semi")
+    return df.join(F.broadcast(top_values.select(column)), column, "left_semi")
 
 
 def pair_weights(
@@ -72,16 +77,11 @@ def expand_weight(df: DataFrame, weight: str) -> DataFrame:
     elements per level, so a large weight never builds a large array.
     """
     w = F.col(weight)
-    chunks = F.sequence(F.lit(0), ((w - 1) / EXPAND_CHUNK).cast("long"))
-    step = df.where(w > 0).withColumn("_chunk", F.explode(chunks))
+    keep = [c for c in df.columns if c != weight]
+    chunks = F.sequence(F.lit(0).cast("long"), F.expr(f"({weight} - 1) div {EXPAND_CHUNK}"))
+    step = df.where(w > 0).select(*keep, w, F.explode(chunks).alias("_chunk"))
     size = F.least(F.lit(EXPAND_CHUNK).cast("long"), w - F.col("_chunk") * EXPAND_CHUNK)
-    step = step.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
-    return step.drop(weight, "_chunk", "_copy")
-
-
-def _collapse(df: DataFrame, weight: str) -> DataFrame:
-    """Identical rows collapsed into one row with their multiplicity."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
+    return step.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")).select(*keep)
 
 
 def pair_join(
@@ -90,61 +90,69 @@ def pair_join(
     key: str,
     pair_budget: int = DEFAULT_PAIR_BUDGET,
     max_salts: int = DEFAULT_MAX_SALTS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Inner equi-join on ``key`` emitting every pair of rows, repeats multiplying.
 
     ``left`` and ``right`` must share only ``key``. The output has ``key``
     once, then the other columns of ``left`` and of ``right``: exactly the
-    rows of ``left.join(right, key)``, in no particular order, but with no
-    task producing more than about ``pair_budget`` pairs of a single key
-    (unless a key needs more than ``max_salts`` buckets).
+    rows of ``left.join(right, key)``, in no particular order.
+
+    Keys whose pair count exceeds ``pair_budget`` are split over up to
+    ``max_salts`` buckets. The ``max_hot_keys`` heaviest such keys are
+    salted; that bound makes the broadcast of the hot-key table safe. Any
+    further heavy key is still joined exactly, just without salting.
     """
     lcols = [c for c in left.columns if c != key]
     rcols = [c for c in right.columns if c != key]
     if set(lcols) & set(rcols):
         raise ValueError(f"pair_join sides share columns besides {key}: {set(lcols) & set(rcols)}")
 
-    # Per-key row counts straight from the inputs (only the key column is read).
+    # Per-key row counts straight from the inputs (only the key column is read;
+    # partial aggregation keeps a hot key to one row per task).
     lstat = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
     rstat = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
     pairs = F.col("_ln") * F.col("_rn")
     hot = (
         lstat.join(rstat, key)
         .where(pairs > pair_budget)
+        .orderBy(pairs.desc(), F.col(key))
+        .limit(max_hot_keys)
         .select(
             key,
-            F.least(F.ceil(pairs / F.lit(pair_budget)), F.lit(max_salts)).cast("int").alias("_salts"),
+            F.least(F.ceil(pairs / F.lit(pair_budget)), F.lit(max_salts)).cast("long").alias("_salts"),
             (F.col("_ln") >= F.col("_rn")).alias("_split_left"),
         )
     )
-    # ``hot`` has one row per key above the budget. Its size is measured at
-    # run time: adaptive execution broadcasts it when small and otherwise
-    # falls back to a shuffle join (with skew splitting).
-    lw = _collapse(left, "_lw").join(hot, key, "left")
-    rw = _collapse(right, "_rw").join(hot, key, "left")
-
-    def salted(df: DataFrame, weight: str, columns: list[str], split: F.Column) -> DataFrame:
-        s = F.coalesce(F.col("_salts"), F.lit(1)).cast("long")
+    hot = F.broadcast(hot)
+
+    def salted(df: DataFrame, weight: str, columns: list[str], split_left: bool) -> DataFrame:
+        # Identical rows collapse into one weighted row, so a crash made of
+        # many copies of the same row is split by weight like any other.
+        df = df.groupBy(key, *columns).agg(F.count(F.lit(1)).alias(weight)).join(hot, key, "left")
+        s = F.coalesce(F.col("_salts"), F.lit(1).cast("long"))
+        split = F.coalesce(F.col("_split_left"), F.lit(True))
+        split = split if split_left else ~split
         w = F.col(weight)
         # A split row is cut into up to ``s`` parts that share its weight; a
         # replicated row is copied into every one of the ``s`` buckets.
-        df = df.withColumn("_parts", F.when(split, F.least(s, w)).otherwise(s))
-        df = df.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
-        first_bucket = F.pmod(F.xxhash64(F.col(key), *[F.col(c) for c in columns]), s)
-        split_salt = F.pmod(first_bucket + F.col("_part"), s)
-        split_weight = F.expr(f"{weight} div _parts") + F.when(
-            F.col("_part") < w % F.col("_parts"), 1
-        ).otherwise(0)
+        parts = F.when(split, F.least(s, w)).otherwise(s)
+        df = df.select(
+            key, *columns, w.alias(weight), s.alias("_s"), split.alias("_split"), parts.alias("_parts"),
+            F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"),
+        )
+        first_bucket = F.pmod(F.xxhash64(F.col(key), *[F.col(c) for c in columns]), F.col("_s"))
+        split_salt = F.pmod(first_bucket + F.col("_part"), F.col("_s"))
+        split_weight = F.expr(f"{weight} div _parts") + F.when(F.col("_part") < w % F.col("_parts"), 1).otherwise(0)
         return df.select(
             key,
             *columns,
-            F.when(split, split_salt).otherwise(F.col("_part")).alias("_salt"),
-            F.when(split, split_weight).otherwise(w).alias(weight),
+            F.when(F.col("_split"), split_salt).otherwise(F.col("_part")).alias("_salt"),
+            F.when(F.col("_split"), split_weight).otherwise(w).alias(weight),
         )
 
-    split_left = F.coalesce(F.col("_split_left"), F.lit(True))
-    ls = salted(lw, "_lw", lcols, split_left)
-    rs = salted(rw, "_rw", rcols, ~split_left)
+    ls = salted(left, "_lw", lcols, True)
+    rs = salted(right, "_rw", rcols, False)
     joined = ls.join(rs, [key, "_salt"]).select(
         key, *lcols, *rcols, (F.col("_lw") * F.col("_rw")).alias("_w")
     )

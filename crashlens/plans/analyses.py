@@ -185,8 +185,7 @@ def body_style_ethnicity(units: DataFrame, persons: DataFrame) -> DataFrame:
     counts = joins.pair_weights(u, p, [CRASH]).groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(
         F.sum("pairs").alias("count")
     )
-    best = ranking.top_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count", keep_measure=False)
-    return best.orderBy("VEH_BODY_STYL_ID")
+    return ranking.top_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count", keep_measure=False)
 
 
 # 8 -------------------------------------------------------------------------

@@ -46,7 +46,7 @@ def male_fatalities_corrected(persons: DataFrame) -> DataFrame:
     per_crash = killed.select(*PERSON_KEY).distinct().groupBy(CRASH).agg(
         F.count(F.lit(1)).alias("killed_males")
     )
-    return per_crash.where(F.col("killed_males") > 2).orderBy(CRASH)
+    return per_crash.where(F.col("killed_males") > 2)
 
 
 def male_fatalities_corrected_answer(persons: DataFrame) -> DataFrame:
@@ -142,8 +142,7 @@ def body_style_ethnicity_corrected(units: DataFrame, persons: DataFrame) -> Data
     counts = joins.pair_weights(u, p, UNIT_KEY).groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(
         F.sum("pairs").alias("count")
     )
-    best = ranking.top_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count", keep_measure=False)
-    return best.orderBy("VEH_BODY_STYL_ID")
+    return ranking.top_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count", keep_measure=False)
 
 
 # 8 -------------------------------------------------------------------------
@@ -187,7 +186,7 @@ def insured_heavy_damage_corrected(units: DataFrame, damages: DataFrame) -> Data
     damaged = damages.where(
         F.col("DAMAGED_PROPERTY").isNotNull() & (F.col("DAMAGED_PROPERTY") != "NONE")
     ).select(CRASH).distinct()
-    return insured.join(damaged, CRASH, "left_anti").orderBy(CRASH)
+    return insured.join(damaged, CRASH, "left_anti")
 
 
 def insured_heavy_damage_corrected_answer(units: DataFrame, damages: DataFrame) -> DataFrame:

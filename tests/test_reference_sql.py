@@ -21,11 +21,11 @@ JOBS = {name: getattr(jobs, f"{name}_job") for name in available()}
 
 # Queries whose row order is part of the result.
 ORDERED = {
-    "fatal_no_airbag_makes", "non_female_states", "casualty_makes", "body_style_ethnicity",
+    "fatal_no_airbag_makes", "non_female_states", "casualty_makes",
     "alcohol_zip_codes", "speeding_makes", "top_plate_states", "top_vehicle_colors",
-    "male_fatalities_corrected", "fatal_no_airbag_makes_corrected", "non_female_states_corrected",
-    "casualty_makes_corrected", "body_style_ethnicity_corrected", "alcohol_zip_codes_corrected",
-    "insured_heavy_damage_corrected", "top_charged_plate_states", "speeding_makes_corrected",
+    "fatal_no_airbag_makes_corrected", "non_female_states_corrected",
+    "casualty_makes_corrected", "alcohol_zip_codes_corrected",
+    "top_charged_plate_states", "speeding_makes_corrected",
     "sort_descending", "top_k", "top_one", "rank_range",
 }
 
