@@ -18,13 +18,18 @@ from crashlens import schemas
 # Quoting shared by the reader and the writer: RFC 4180 style doubled quotes.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
-# Reader options: header line, text columns, no trimming, empty field = NULL.
+# Reader options: header line, text columns, no trimming. The parser gives
+# ``nullValue`` for an empty *unquoted* field and ``emptyValue`` for ``""``;
+# a NUL character, which never occurs in real text, as the NULL marker keeps
+# the two apart, so only an empty unquoted field reads as NULL.
 CSV_READ_OPTIONS = {
     **CSV_QUOTING,
     "header": "true",
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "mode": "FAILFAST",
 }
 
