@@ -17,6 +17,26 @@ from crashlens.plans import analyses, corrected
 
 DEFAULT_RSD = 0.01
 
+# Exact counterparts of the estimates, for checking them (DuckDB dialect).
+EXACT_INSURED_HEAVY_DAMAGE_CRASHES_SQL = """
+SELECT count(DISTINCT u.CRASH_ID)::DOUBLE AS crashes
+FROM units_use u
+WHERE u.FIN_RESP_TYPE_ID = 'PROOF OF LIABILITY INSURANCE'
+  AND ((u.VEH_DMAG_SCL_1_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_1_ID NOT IN ('NA', 'NO DAMAGE', 'INVALID VALUE'))
+    OR (u.VEH_DMAG_SCL_2_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_2_ID NOT IN ('NA', 'NO DAMAGE', 'INVALID VALUE')))
+  AND EXISTS (SELECT 1 FROM damages_use d WHERE d.CRASH_ID = u.CRASH_ID AND d.DAMAGED_PROPERTY = 'NONE')
+"""
+
+EXACT_ALCOHOL_ZIP_CRASHES_SQL = """
+SELECT p.DRVR_ZIP, count(DISTINCT p.CRASH_ID)::DOUBLE AS crashes
+FROM primary_person_use p JOIN units_use u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+WHERE p.PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE') AND p.DRVR_ZIP IS NOT NULL
+  AND (coalesce(contains(u.CONTRIB_FACTR_1_ID, 'ALCOHOL'), false)
+    OR coalesce(contains(u.CONTRIB_FACTR_2_ID, 'ALCOHOL'), false)
+    OR coalesce(contains(u.CONTRIB_FACTR_P1_ID, 'ALCOHOL'), false))
+GROUP BY p.DRVR_ZIP
+"""
+
 
 def approx_insured_heavy_damage_crashes(damages: DataFrame, units: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated distinct crashes among analysis 9's qualifying pairings (column ``crashes``).
