@@ -51,13 +51,20 @@ def add_counts_as_zero(a: str | Column, b: str | Column) -> Column:
     return F.coalesce(col_of(a).cast("long"), F.lit(0)) + F.coalesce(col_of(b).cast("long"), F.lit(0))
 
 
+# Optional surrounding white space, optional sign, digits.
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+
+
 def is_integer_text(c: str | Column) -> Column:
     """True when the text is a 32-bit integer: optional sign and digits, surrounding spaces allowed.
 
     NULL input gives False, so ``~is_integer_text(c)`` keeps NULL as a
-    non-numeric value.
+    non-numeric value. The pattern test runs first: a failed ``try_cast``
+    costs an exception per row under ANSI mode, so only digit strings reach
+    the cast, which then rejects values outside the 32-bit range.
     """
-    return col_of(c).try_cast("int").isNotNull()
+    c = col_of(c)
+    return F.coalesce(c.rlike(INTEGER_TEXT) & c.try_cast("int").isNotNull(), F.lit(False))
 
 
 def is_non_numeric_code(c: str | Column) -> Column:

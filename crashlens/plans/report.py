@@ -27,6 +27,7 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,22 +177,33 @@ def run_report_batch(
     corrected_mode: bool = False,
     driver_types: Sequence[str] = corrected.DRIVERS,
     single_file: bool = True,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Run all ten analyses, write each result folder and return the summary.
 
     ``corrected_mode`` must be chosen explicitly; it is never the default.
+    The ten writes are independent Spark jobs; up to ``concurrent_writes``
+    of them are submitted at once so that small analyses share the cluster
+    instead of waiting for each other.
     """
     if not isinstance(config, ReportConfig):
         config = ReportConfig.from_mapping(config)
     tables = CrashTables(spark, config.inputs, config.input_format)
     raise_on_missing(tables.stored_tables())
     plan = corrected_analyses(driver_types) if corrected_mode else default_analyses()
-    summaries = []
-    for analysis in plan:
+    results = {a.number: a.build(tables) for a in plan}
+
+    def write(analysis: Analysis) -> None:
         path = config.outputs[analysis.number]
-        result = analysis.build(tables)
-        write_table(result, path, config.write_format, ordered=analysis.ordered, single_file=single_file)
-        summaries.append(summarise(spark, analysis.number, path, config.write_format, result.schema, analysis.answer))
+        write_table(results[analysis.number], path, config.write_format, ordered=analysis.ordered, single_file=single_file)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        for future in [pool.submit(write, a) for a in plan]:
+            future.result()
+    summaries = [
+        summarise(spark, a.number, config.outputs[a.number], config.write_format, results[a.number].schema, a.answer)
+        for a in plan
+    ]
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
