@@ -1,8 +1,8 @@
-"""The ten crash analyses, computed the way the original batch job computes them.
+"""The ten crash analyses in default mode.
 
 Each function takes DataFrames and returns a lazy DataFrame; nothing runs
 until the result is written or collected. The semantics are deliberately
-those of the original job, including its quirks: joins between tables are on
+fixed by the batch report's definitions, quirks included: joins between tables are on
 ``CRASH_ID`` alone, so every unit of a crash is paired with every person (and
 charge) of that crash, and counts are counts of such pairings. Ranked
 results break ties by key ascending, NULL last.

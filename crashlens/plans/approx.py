@@ -42,11 +42,14 @@ def approx_insured_heavy_damage_crashes(damages: DataFrame, units: DataFrame, rs
     """Estimated distinct crashes among analysis 9's qualifying pairings (column ``crashes``).
 
     A crash qualifies when it has a ``NONE`` damage note and an insured,
-    heavily damaged unit row. The note side is reduced to distinct crash ids
-    (one row per crash), so the semi-join cannot be skewed by repeated notes.
+    heavily damaged unit row. Each side is first reduced to its crash ids
+    with map-side combining, so a crash with a huge number of rows costs one
+    row per task; the two reduced sides are hash-partitioned alike and meet
+    without another shuffle, and the sketch is merged across tasks.
     """
     notes = damages.where(F.col("DAMAGED_PROPERTY") == "NONE").select("CRASH_ID").distinct()
-    rows = analyses.insured_heavy_damage_units(units).select("CRASH_ID").join(notes, "CRASH_ID", "left_semi")
+    crashes = analyses.insured_heavy_damage_units(units).select("CRASH_ID").distinct()
+    rows = crashes.join(notes, "CRASH_ID", "left_semi")
     return rows.agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("crashes"))
 
 

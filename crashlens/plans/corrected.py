@@ -1,6 +1,6 @@
 """Corrected mode: the ten analyses answering their questions as worded.
 
-The original job joins on ``CRASH_ID`` alone and counts pairings; these
+Default mode joins on ``CRASH_ID`` alone and counts pairings; these
 variants count the things the questions ask about instead:
 
 * a *unit* is a distinct ``(CRASH_ID, UNIT_NBR)``; a *person* a distinct
@@ -67,9 +67,13 @@ def two_wheelers_corrected(units: DataFrame) -> DataFrame:
 
 
 def _units_per_make(units: DataFrame, unit_keys: DataFrame) -> DataFrame:
-    """Distinct units of ``unit_keys`` per make of their rows (not ``NA``, not NULL)."""
-    rows = units.join(unit_keys, UNIT_KEY, "left_semi").where(F.col("VEH_MAKE_ID") != "NA")
-    return rows.select(*UNIT_KEY, "VEH_MAKE_ID").distinct().groupBy("VEH_MAKE_ID").agg(
+    """Distinct units of ``unit_keys`` per make of their rows (not ``NA``, not NULL).
+
+    Unit rows are de-duplicated before the semi-join, so repeated rows of one
+    unit collapse inside each task instead of meeting in one join task.
+    """
+    makes = units.where(F.col("VEH_MAKE_ID") != "NA").select(*UNIT_KEY, "VEH_MAKE_ID").distinct()
+    return makes.join(unit_keys, UNIT_KEY, "left_semi").groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("count")
     )
 
@@ -153,11 +157,16 @@ ALCOHOL_FACTORS = ["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1
 def alcohol_crashes_by_zip(
     units: DataFrame, persons: DataFrame, driver_types: Sequence[str] = DRIVERS
 ) -> DataFrame:
-    """Distinct (``DRVR_ZIP``, ``CRASH_ID``) of alcohol-related units and their own drivers."""
+    """(``DRVR_ZIP``, ``CRASH_ID``) of alcohol-related units and their own drivers.
+
+    Both sides are de-duplicated per unit before they meet, so the semi-join
+    sees at most one row per (unit, ZIP). A crash can still appear once per
+    unit; callers count distinct crashes.
+    """
     alcohol_units = units.where(E.any_contains(ALCOHOL_FACTORS, "ALCOHOL")).select(*UNIT_KEY).distinct()
     drivers = own_drivers(persons, driver_types).where(F.col("DRVR_ZIP").isNotNull()).select(
         *UNIT_KEY, "DRVR_ZIP"
-    )
+    ).distinct()
     return drivers.join(alcohol_units, UNIT_KEY, "left_semi").select("DRVR_ZIP", CRASH)
 
 

@@ -38,7 +38,7 @@ def forget(folder: str | None = None) -> None:
         del _CATALOGS[key]
 
 
-# The ten analyses, as the original job computes them -----------------------
+# The ten analyses, default mode ----------------------------------------------
 
 
 def male_fatalities_job(spark: SparkSession, folder: str) -> DataFrame:

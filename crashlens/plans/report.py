@@ -107,7 +107,7 @@ class Analysis:
 
 
 def default_analyses() -> list[Analysis]:
-    """The ten analyses as the original job computes them."""
+    """The ten analyses in default mode (crash-wide pairings, as listed in the module docs)."""
     return [
         Analysis(1, lambda t: analyses.male_fatalities(t.persons), COUNT),
         Analysis(2, lambda t: analyses.two_wheelers(t.units), COUNT),
