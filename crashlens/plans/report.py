@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from crashlens import schemas
 from crashlens.plans import analyses, corrected
-from crashlens.session import scratch_folder
+from crashlens.session import build_session, scratch_folder
 from crashlens.sources.catalog import CrashTables
 from crashlens.sources.schema_check import raise_on_missing
 from crashlens.sources.sink import check_format, read_table, write_table
@@ -234,6 +234,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run the ten crash analyses and write their results.")
     parser.add_argument("--config", required=True, help="JSON (or YAML) configuration file")
     parser.add_argument("--corrected", action="store_true", help="answer the questions as worded")
+    parser.add_argument(
+        "--parallel-write", action="store_true", help="write each result with one file per task instead of one file"
+    )
+    parser.add_argument("--large-input", action="store_true", help="use the session settings for very large inputs")
     parser.add_argument("--format", help="override the configured write format (csv, json, parquet)")
     parser.add_argument(
         "--driver-types", default=",".join(corrected.DRIVERS), help="person types that mark a unit's driver"
@@ -242,9 +246,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     config = ReportConfig.from_file(args.config)
     if args.format:
         config.write_format = check_format(args.format)
-    spark = SparkSession.builder.appName("crashlens-report").getOrCreate()
+    spark = build_session("crashlens-report", large_input=args.large_input)
     summary = run_report_batch(
-        spark, config, corrected_mode=args.corrected, driver_types=args.driver_types.split(",")
+        spark,
+        config,
+        corrected_mode=args.corrected,
+        driver_types=args.driver_types.split(","),
+        single_file=not args.parallel_write,
     )
     for row in summary.collect():
         print(row.analysis, row.path, row.rows, row.answer)

@@ -24,13 +24,32 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Additional settings for inputs of many terabytes: larger scan splits and
+# post-shuffle partitions (fewer, fuller tasks), a high initial shuffle
+# partition count that adaptive execution coalesces down, and skew splitting
+# that triggers on partitions a few times the median.
+LARGE_INPUT_CONF = {
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
 
-def build_session(app_name: str = "crashlens", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the recommended settings; ``conf`` overrides them."""
+def build_session(
+    app_name: str = "crashlens",
+    master: str | None = None,
+    large_input: bool = False,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session with the recommended settings (plus ``LARGE_INPUT_CONF`` when asked); ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    settings = {**RECOMMENDED_CONF, **(LARGE_INPUT_CONF if large_input else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

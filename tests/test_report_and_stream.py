@@ -132,3 +132,25 @@ def test_declared_schema_of_stream(spark, tmp_path):
     stream = totals.read_table_stream(spark, schemas.UNITS, str(tmp_path))
     assert stream.isStreaming and stream.schema == schemas.declared_schema(schemas.UNITS)
     assert callable(main)
+
+
+def test_command_line_batch(spark, folder, tmp_path):
+    import subprocess
+    import sys
+
+    config = folder_config(folder, str(tmp_path / "out"), "parquet")
+    raw = {"INPUT_FILENAME": config.inputs, "OUTPUT_PATH": {str(k): v for k, v in config.outputs.items()}}
+    path = tmp_path / "config.json"
+    path.write_text(json.dumps(raw), encoding="utf-8")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "crashlens.plans.report", "--config", str(path), "--format", "csv", "--corrected"],
+        cwd=root, capture_output=True, text=True, timeout=600,
+        env={**os.environ, "PYTHONPATH": root},
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    printed = [line for line in done.stdout.splitlines() if line[:2].strip().isdigit()]
+    assert len(printed) == 10
+    for n in range(1, 11):
+        files = data_files(config.outputs[n])
+        assert len(files) == 1 and files[0].endswith(".csv")
