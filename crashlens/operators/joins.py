@@ -15,8 +15,12 @@ this linear in the input instead of quadratic in the largest crash:
   of those crashes across several salt buckets (by weight, so even a single
   row repeated a million times is split), replicates the smaller side into
   every bucket, joins on ``(key, salt)`` and expands the weights back into
-  rows with bounded-size arrays. Only crashes above the budget pay for the
-  salting; all others join as usual.
+  rows with bounded-size arrays. The joined weighted rows of those crashes
+  are few but stand for most of the output, and whatever join strategy Spark
+  picks they may sit in one task; so their weights are cut into slices of
+  at most the budget and spread over a fixed number of partitions before
+  the expansion. Only crashes above the budget pay for the salting and the
+  extra (small) shuffle; all others join and expand in place.
 
 Broadcasts are forced only for tables with a size bound that does not grow
 with the data: the top-k list of ``keep_frequent_values`` (at most ``k``
@@ -91,6 +95,7 @@ def pair_join(
     pair_budget: int = DEFAULT_PAIR_BUDGET,
     max_salts: int = DEFAULT_MAX_SALTS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    spread_partitions: int | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``key`` emitting every pair of rows, repeats multiplying.
 
@@ -102,6 +107,8 @@ def pair_join(
     ``max_salts`` buckets. The ``max_hot_keys`` heaviest such keys are
     salted; that bound makes the broadcast of the hot-key table safe. Any
     further heavy key is still joined exactly, just without salting.
+    The output of salted keys is expanded over ``spread_partitions`` tasks
+    (default: the session's ``spark.sql.shuffle.partitions``).
     """
     lcols = [c for c in left.columns if c != key]
     rcols = [c for c in right.columns if c != key]
@@ -144,16 +151,31 @@ def pair_join(
         first_bucket = F.pmod(F.xxhash64(F.col(key), *[F.col(c) for c in columns]), F.col("_s"))
         split_salt = F.pmod(first_bucket + F.col("_part"), F.col("_s"))
         split_weight = F.expr(f"{weight} div _parts") + F.when(F.col("_part") < w % F.col("_parts"), 1).otherwise(0)
-        return df.select(
+        out = [
             key,
             *columns,
             F.when(F.col("_split"), split_salt).otherwise(F.col("_part")).alias("_salt"),
             F.when(F.col("_split"), split_weight).otherwise(w).alias(weight),
-        )
+        ]
+        return df.select(*out, F.col("_s")) if split_left else df.select(*out)
 
     ls = salted(left, "_lw", lcols, True)
     rs = salted(right, "_rw", rcols, False)
+    out = [key, *lcols, *rcols]
     joined = ls.join(rs, [key, "_salt"]).select(
-        key, *lcols, *rcols, (F.col("_lw") * F.col("_rw")).alias("_w")
+        *out, "_salt", "_s", (F.col("_lw") * F.col("_rw")).alias("_w")
+    )
+    cold = joined.where(F.col("_s") == 1).select(*out, "_w")
+    # Salted keys: cut each weight into slices of at most ``pair_budget`` rows
+    # and hash the slices over a fixed partition count. A fixed count keeps
+    # adaptive execution from coalescing this tiny shuffle back into one task.
+    if spread_partitions is None:
+        spread_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = F.col("_w")
+    slice_ids = F.sequence(F.lit(0).cast("long"), F.expr(f"(_w - 1) div {pair_budget}"))
+    slices = joined.where(F.col("_s") > 1).select(*out, "_salt", w, F.explode(slice_ids).alias("_slice"))
+    slices = slices.select(
+        *out, "_salt", "_slice", F.least(F.lit(pair_budget).cast("long"), w - F.col("_slice") * pair_budget).alias("_w")
     )
-    return expand_weight(joined, "_w")
+    hot_rows = slices.repartition(spread_partitions, key, "_salt", "_slice").select(*out, "_w")
+    return expand_weight(cold.unionByName(hot_rows), "_w")
