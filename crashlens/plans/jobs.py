@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schemas
-from crashlens.plans import analyses, approx, basic, corrected
+from crashlens.plans import analyses, approx, basic, corrected, licences
 from crashlens.sources.catalog import CrashTables, catalog_summary
 from crashlens.sources.schema_check import check_input_schemas
 
@@ -297,6 +297,24 @@ def rank_range_job(spark: SparkSession, folder: str) -> DataFrame:
     return basic.makes_ranked_3_to_5(tables(spark, folder).units)
 
 
+# Licences and exact per-ZIP counts --------------------------------------------
+
+
+def endorsement_hit_and_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return licences.endorsement_hit_and_run(t.endorsements, t.units)
+
+
+def restricted_licence_speeding_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return licences.restricted_licence_speeding(t.restrictions, t.charges)
+
+
+def alcohol_zip_crash_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return licences.alcohol_zip_crash_counts(t.units, t.persons)
+
+
 # Sources ---------------------------------------------------------------------
 
 

@@ -27,6 +27,7 @@ ORDERED = {
     "casualty_makes_corrected", "alcohol_zip_codes_corrected",
     "top_charged_plate_states", "speeding_makes_corrected",
     "sort_descending", "top_k", "top_one", "rank_range",
+    "endorsement_hit_and_run", "restricted_licence_speeding", "alcohol_zip_crash_counts",
 }
 
 
