@@ -152,7 +152,9 @@ def _answer(back: DataFrame, kind: str) -> Column:
     if kind == VALUE:
         return F.array(F.first(first).cast("string"))
     if kind == FIRST:
-        return F.slice(_in_row_order(first), 1, 1)
+        # The value of the lowest row number; NULL kept, empty when no row.
+        top = F.array(F.min_by(first, F.col("_row")).cast("string"))
+        return F.when(F.count(F.lit(1)) > 0, top).otherwise(F.array().cast(T.ArrayType(T.StringType())))
     if kind == COLUMN:
         return _in_row_order(first)
     if kind == SORTED:

@@ -75,6 +75,16 @@ def test_report_batch_empty_answers(spark, tmp_path):
         assert fh.readline().startswith("CRASH_ID,UNIT_NBR,PRSN_NBR")
 
 
+def test_first_answer_keeps_null_of_first_row(spark, tmp_path):
+    from crashlens.plans.report import FIRST, summarise
+
+    df = spark.createDataFrame([(None, 5), ("TEXAS", 3), ("OHIO", 1)], "state string, count long").coalesce(1)
+    path = str(tmp_path / "states")
+    df.write.parquet(path)
+    row = summarise(spark, 5, path, "parquet", df.schema, FIRST).collect()[0]
+    assert row.answer == [None] and row.rows == 3
+
+
 def test_report_batch_stops_on_missing_column(spark, folder, tmp_path):
     broken = str(tmp_path / "units")
     spark.read.parquet(os.path.join(folder, "units_use.parquet")).drop("VEH_MAKE_ID").write.parquet(broken)
