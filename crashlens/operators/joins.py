@@ -115,10 +115,14 @@ def pair_join(
     if set(lcols) & set(rcols):
         raise ValueError(f"pair_join sides share columns besides {key}: {set(lcols) & set(rcols)}")
 
-    # Per-key row counts straight from the inputs (only the key column is read;
-    # partial aggregation keeps a hot key to one row per task).
-    lstat = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
-    rstat = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
+    # Identical rows collapse into one weighted row (partial aggregation keeps
+    # a hot key to a few rows per task), so a crash made of many copies of the
+    # same row is split by weight like any other. The per-key row counts are
+    # sums over the collapsed rows, so each input is scanned and shuffled once.
+    lrows = left.groupBy(key, *lcols).agg(F.count(F.lit(1)).alias("_lw"))
+    rrows = right.groupBy(key, *rcols).agg(F.count(F.lit(1)).alias("_rw"))
+    lstat = lrows.groupBy(key).agg(F.sum("_lw").alias("_ln"))
+    rstat = rrows.groupBy(key).agg(F.sum("_rw").alias("_rn"))
     pairs = F.col("_ln") * F.col("_rn")
     hot = (
         lstat.join(rstat, key)
@@ -134,9 +138,7 @@ def pair_join(
     hot = F.broadcast(hot)
 
     def salted(df: DataFrame, weight: str, columns: list[str], split_left: bool) -> DataFrame:
-        # Identical rows collapse into one weighted row, so a crash made of
-        # many copies of the same row is split by weight like any other.
-        df = df.groupBy(key, *columns).agg(F.count(F.lit(1)).alias(weight)).join(hot, key, "left")
+        df = df.join(hot, key, "left")
         s = F.coalesce(F.col("_salts"), F.lit(1).cast("long"))
         split = F.coalesce(F.col("_split_left"), F.lit(True))
         split = split if split_left else ~split
@@ -159,8 +161,8 @@ def pair_join(
         ]
         return df.select(*out, F.col("_s")) if split_left else df.select(*out)
 
-    ls = salted(left, "_lw", lcols, True)
-    rs = salted(right, "_rw", rcols, False)
+    ls = salted(lrows, "_lw", lcols, True)
+    rs = salted(rrows, "_rw", rcols, False)
     out = [key, *lcols, *rcols]
     joined = ls.join(rs, [key, "_salt"]).select(
         *out, "_salt", "_s", (F.col("_lw") * F.col("_rw")).alias("_w")
