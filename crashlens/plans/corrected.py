@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schemas
@@ -105,14 +105,27 @@ def licensed_hit_and_run_corrected(
 
 
 def non_female_states_corrected(persons: DataFrame) -> DataFrame:
-    """Per licence state, distinct crashes that involve no female person, largest first."""
-    female_crashes = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select(CRASH).distinct()
-    states = persons.where(
-        F.col("DRVR_LIC_STATE_ID").isNotNull() & ~F.col("DRVR_LIC_STATE_ID").isin(schemas.STATE_PLACEHOLDERS)
-    ).select("DRVR_LIC_STATE_ID", CRASH).distinct()
-    counts = states.join(female_crashes, CRASH, "left_anti").groupBy("DRVR_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("crashes")
+    """Per licence state, distinct crashes that involve no female person, largest first.
+
+    One scan of ``persons``: rows are reduced to distinct ``(crash, state)``
+    with a female flag (map-side combined, so a crash keeps at most one row
+    per state), and a window over each crash's few reduced rows tells
+    whether any person of the crash is female.
+    """
+    state = F.col("DRVR_LIC_STATE_ID")
+    valid = state.isNotNull() & ~state.isin(schemas.STATE_PLACEHOLDERS)
+    female = F.coalesce(F.col("PRSN_GNDR_ID") == "FEMALE", F.lit(False))
+    per_state = (
+        persons.where(valid | female)
+        .select(CRASH, F.when(valid, state).alias("DRVR_LIC_STATE_ID"), female.alias("_female"))
+        .groupBy(CRASH, "DRVR_LIC_STATE_ID")
+        .agg(F.max("_female").alias("_female"))
+    )
+    any_female = F.max("_female").over(Window.partitionBy(CRASH))
+    kept = per_state.withColumn("_crash_female", any_female).where(
+        ~F.col("_crash_female") & F.col("DRVR_LIC_STATE_ID").isNotNull()
     )
+    counts = kept.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("crashes"))
     return counts.orderBy(*ranking.ranking_order("crashes", ["DRVR_LIC_STATE_ID"]))
 
 
