@@ -252,13 +252,26 @@ def speeding_makes_corrected(
     """
     colors = analyses.top_vehicle_colors(units, n_colors)
     states = top_charged_plate_states(charges, units, n_states)
-    listed = joins.keep_frequent_values(
-        joins.keep_frequent_values(units, "VEH_COLOR_ID", colors), "VEH_LIC_STATE_ID", states
-    ).select(*UNIT_KEY).distinct()
+    # One pass over units: flag each row against both top lists (at most
+    # n_colors and n_states rows, so broadcast), reduce to distinct
+    # (unit, make) rows, and let a window over each unit's few rows say
+    # whether any row of the unit is listed.
+    flagged = (
+        units.select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
+        .join(F.broadcast(colors.select("VEH_COLOR_ID", F.lit(True).alias("_color"))), "VEH_COLOR_ID", "left")
+        .join(F.broadcast(states.select("VEH_LIC_STATE_ID", F.lit(True).alias("_state"))), "VEH_LIC_STATE_ID", "left")
+        .select(*UNIT_KEY, "VEH_MAKE_ID", F.coalesce(F.col("_color") & F.col("_state"), F.lit(False)).alias("_listed"))
+        .groupBy(*UNIT_KEY, "VEH_MAKE_ID")
+        .agg(F.max("_listed").alias("_listed"))
+    )
+    unit_listed = F.max("_listed").over(Window.partitionBy(*UNIT_KEY))
+    makes = flagged.withColumn("_unit_listed", unit_listed).where(
+        F.col("_unit_listed") & (F.col("VEH_MAKE_ID") != "NA")
+    ).select(*UNIT_KEY, "VEH_MAKE_ID")
     speeding = charges.where(E.contains_text("CHARGE", "SPEED") & F.col("UNIT_NBR").isNotNull()).select(
         *UNIT_KEY
     ).distinct()
     licensed = own_drivers(persons, driver_types).where(E.is_licensed()).select(*UNIT_KEY).distinct()
-    qualifying = listed.join(speeding, UNIT_KEY, "left_semi").join(licensed, UNIT_KEY, "left_semi")
-    counts = _units_per_make(units, qualifying)
+    qualifying = makes.join(speeding, UNIT_KEY, "left_semi").join(licensed, UNIT_KEY, "left_semi")
+    counts = qualifying.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
     return ranking.top_k(counts, "count", "VEH_MAKE_ID", k)
