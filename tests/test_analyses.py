@@ -90,3 +90,25 @@ def test_corrected_counts(spark, folder):
     assert run(spark, folder, "licensed_hit_and_run_corrected") == [(1,)]
     # own killed drivers with airbag not deployed: units (1,1) FORD, (1,2) TOYOTA, (1,6) HONDA
     assert run(spark, folder, "fatal_no_airbag_makes_corrected") == [("FORD", 1), ("HONDA", 1), ("TOYOTA", 1)]
+
+
+def test_non_female_states_corrected_by_brute_force(spark):
+    from crashlens.plans import corrected
+
+    rows = [
+        (1, "MALE", "TEXAS"), (1, "MALE", "TEXAS"), (1, None, "OHIO"),  # repeats; NULL gender is not female
+        (2, "MALE", "TEXAS"), (2, "FEMALE", None),  # a female without a state still rules the crash out
+        (3, "FEMALE", "TEXAS"),
+        (4, "MALE", "NA"), (4, "MALE", "OHIO"),  # placeholder state is not a state
+        (5, "female", "TEXAS"),  # only the exact label FEMALE counts as female
+        (6, "MALE", None),
+    ]
+    persons = spark.createDataFrame(rows, "CRASH_ID long, PRSN_GNDR_ID string, DRVR_LIC_STATE_ID string")
+    female = {c for c, g, _ in rows if g == "FEMALE"}
+    states = collections.defaultdict(set)
+    for c, _, s in rows:
+        if s is not None and s not in ("NA", "Unknown", "Other") and c not in female:
+            states[s].add(c)
+    want = sorted(((s, len(c)) for s, c in states.items()), key=lambda r: (-r[1], r[0]))
+    got = [tuple(r) for r in corrected.non_female_states_corrected(persons).collect()]
+    assert got == want == [("OHIO", 2), ("TEXAS", 2)]
