@@ -112,3 +112,31 @@ def test_non_female_states_corrected_by_brute_force(spark):
     want = sorted(((s, len(c)) for s, c in states.items()), key=lambda r: (-r[1], r[0]))
     got = [tuple(r) for r in corrected.non_female_states_corrected(persons).collect()]
     assert got == want == [("OHIO", 2), ("TEXAS", 2)]
+
+
+def test_speeding_makes_corrected_counts_every_make_of_a_listed_unit(spark):
+    from crashlens.plans import corrected
+
+    units = spark.createDataFrame(
+        [
+            (1, 1, "FORD", "BLUE", "TX"),  # the listed row of unit (1, 1)
+            (1, 1, "CHEVY", "RED", "TX"),  # same unit, other make: counted through the listed row
+            (2, 1, "NA", "BLUE", "TX"),  # make NA is not a make
+            (3, 1, "DODGE", "BLUE", "TX"),  # no speeding charge
+            (4, 1, "HONDA", "BLUE", None),  # no plate state: not listed
+            (5, 1, "KIA", "BLUE", "TX"),  # driver not licensed
+            (6, 1, "TOYOTA", "BLUE", "TX"),
+            (6, 1, "TOYOTA", "BLUE", "TX"),  # repeated row: the unit counts once
+        ],
+        "CRASH_ID long, UNIT_NBR int, VEH_MAKE_ID string, VEH_COLOR_ID string, VEH_LIC_STATE_ID string",
+    )
+    charges = spark.createDataFrame(
+        [(1, 1, "SPEEDING"), (2, 1, "SPEEDING"), (3, 1, "DWI"), (4, 1, "SPEEDING"), (5, 1, "SPEEDING"), (6, 1, "SPEEDING")],
+        "CRASH_ID long, UNIT_NBR int, CHARGE string",
+    )
+    persons = spark.createDataFrame(
+        [(c, 1, "DRIVER", "UNLICENSED" if c == 5 else "DRIVER LICENSE") for c in range(1, 7)],
+        "CRASH_ID long, UNIT_NBR int, PRSN_TYPE_ID string, DRVR_LIC_TYPE_ID string",
+    )
+    got = [tuple(r) for r in corrected.speeding_makes_corrected(charges, persons, units, n_colors=1, n_states=1).collect()]
+    assert got == [("CHEVY", 1), ("FORD", 1), ("TOYOTA", 1)]
