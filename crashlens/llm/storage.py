@@ -1,0 +1,23 @@
+"""Intermediate tables in the folder that all machines of the cluster share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from crashlens.session import scratch_folder
+
+
+def stored(frame: DataFrame, row_group_mb: int | None = None) -> DataFrame:
+    """Writes ``frame`` as Parquet to the shared folder and reads it back.
+
+    The result no longer depends on the plan that made it, so that a lost
+    executor costs the running tasks alone. ``row_group_mb`` bounds what a
+    reader of very wide rows holds at once.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "llm")
+    writer = frame.write
+    if row_group_mb:
+        writer = writer.option("parquet.block.size", row_group_mb << 20)
+    writer.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
