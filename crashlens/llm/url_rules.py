@@ -84,8 +84,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
+    # The matches grow with the pages: a merge join shuffles them and can split a URL that very many pages share.
     found = stored(matching_rules(split.select("host", "path"), rules))
-    return split.join(found, ["host", "path"], "left").select(
+    return split.join(found.hint("merge"), ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
