@@ -133,8 +133,8 @@ def find_windows(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Occurrences of the windows in one segment: window, position of its first word, whether all words are in place.
 
-    With a ``slop`` each word may be so many places off. At most about ``block``
-    postings are expanded at a time.
+    With a ``slop`` a window also occurs where each word is at most so many
+    places off. At most about ``block`` postings are expanded at a time.
     """
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     if not len(windows.words) or not len(terms):
@@ -153,8 +153,10 @@ def find_windows(
     out = []
     for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(groups)) + 1):
         at, window = expand(firsts[local[part, by_rarity[part, 0]]], least[part])
-        window = part[window]
-        start, exact = positions[at] - by_rarity[window, 0], np.ones(len(at), bool)
+        shifts = np.arange(-slop, slop + 1)
+        window = np.repeat(part[window], len(shifts))
+        start = (positions[at][:, None] + shifts).ravel() - by_rarity[window, 0]
+        exact = np.tile(shifts == 0, len(at))
         for rank in range(1, local.shape[1]):
             offset = by_rarity[window, rank]
             unused = filler[window, offset]
@@ -177,9 +179,10 @@ def segment_matches(windows: Windows, row: dict, slop: int) -> pa.ListArray:
     at, owner = expand(windows.offsets[window], np.diff(windows.offsets)[window])
     item, start, exact = windows.items[at], start[owner], exact[owner]
     end = start + (windows.words >= 0).sum(axis=1)[window][owner]
-    doc = np.searchsorted(begins, start, side="right") - 1
-    doc = np.maximum(doc, 0)
-    start, end = np.maximum(start - begins[doc], 0), np.minimum(end - begins[doc], n_words[doc])
+    # Displaced windows may begin before or end after their document's words.
+    doc = np.searchsorted(begins, start + slop, side="right") - 1
+    start, end = np.clip(start - begins[doc], 0, n_words[doc] - 1), end - begins[doc]
+    end = np.clip(end, start + 1, n_words[doc])
     order = np.lexsort((start, exact, item, doc))
     doc, item, start, end, exact = (x[order] for x in (doc, item, start, end, exact))
     new = np.ones(len(doc), bool)
@@ -207,12 +210,13 @@ def search(
 
     A match is a stretch of the document's words, ``start`` to ``end`` (the end
     excluded), in which windows of ``width`` words of one benchmark item occur:
-    word for word if ``exact``, else with words up to ``slop`` places off. The
+    word for word if ``exact``, else with each word up to ``slop`` places off (exact
+    occurrences are among these too). The
     benchmark reaches the executors in blocks of about ``block_bytes`` of text,
     each in one pass over the index. Items without words match nothing.
     """
-    if not 0 <= slop < GAP:
-        raise ValueError(f"slop must be from 0 to {GAP - 1}")
+    if not 0 <= 2 * slop < GAP:
+        raise ValueError(f"slop must be from 0 to {GAP // 2 - 1}")
     spark = index.sparkSession
     items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -287,20 +291,20 @@ def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 13, s
     windows), ``n_items`` and ``items_sha256`` (the items with such windows; the
     digest is of their sorted ids, comma-joined), ``contaminated`` (a twentieth
     of the words or more are hit) and ``n_near_items`` (items of which windows
-    occur with displaced words). One row for each row of ``documents``. Items
+    occur with displaced words only). One row for each row of ``documents``. Items
     whose id is null count for ``n_hit`` alone.
     """
     found = search(build_index(documents), benchmark, width=width, slop=slop)
     exact = F.filter("matches", lambda m: m["exact"])
     items = F.sort_array(F.array_distinct(F.array_compact(F.transform(exact, lambda m: m["item_id"]))))
-    near = F.array_distinct(F.array_compact(F.transform("matches", lambda m: F.when(~m["exact"], m["item_id"]))))
+    near = F.array_compact(F.transform("matches", lambda m: m["item_id"]))
     return found.select(
         F.col("id").alias("doc_id"),
         F.col("n_words").cast("long").alias("n_words"),
         covered_words(exact).cast("long").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        F.size(near).cast("long").alias("n_near_items"),
+        F.size(F.array_except(near, items)).cast("long").alias("n_near_items"),
     ).withColumn("contaminated", contaminated())
 
 
