@@ -6,7 +6,7 @@ import collections
 
 import pytest
 
-from conftest import duck_rows, spark_rows
+from comparisons import duck_rows, spark_rows
 from crashlens.plans import jobs
 from crashlens.plans.reference_sql import available, reference_sql
 from fixture import write_fixture

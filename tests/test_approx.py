@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from comparisons import data_dir
 from crashlens.plans import approx, jobs
 from fixture import write_fixture
 

@@ -12,7 +12,7 @@ import collections
 
 import pytest
 
-from conftest import data_dir, duck_rows, sort_key, spark_rows
+from comparisons import data_dir, duck_rows, sort_key, spark_rows
 from crashlens.plans import jobs
 from crashlens.plans.reference_sql import available, reference_sql
 

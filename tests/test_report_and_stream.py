@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from comparisons import spark_rows
 from crashlens import schemas
 from crashlens.plans import analyses, jobs
 from crashlens.plans.report import ReportConfig, folder_config, main, run_report_batch

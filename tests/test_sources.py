@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from comparisons import data_dir
 from crashlens import schemas
 from crashlens.sources.catalog import CrashTables, MissingColumnError, catalog_summary
 from crashlens.sources.csv import CSV_WRITE_OPTIONS, read_csv_table
@@ -54,7 +54,7 @@ def test_write_table_replaces_folder_with_one_file(spark, tmp_path, fmt):
     spark.range(5).write.parquet(folder)
     (tmp_path / "out" / "stale.txt").write_text("old", encoding="utf-8")
     schema = T.StructType([T.StructField("state", T.StringType()), T.StructField("count", T.LongType())])
-    rows = [("Texas ", 3), ("Peñasco", 2), (None, 1), ("A, B", 1)]
+    rows = [("Texas ", 4), ("Peñasco", 3), (None, 2), ("A, B", 1)]
     df = spark.createDataFrame(rows, schema).repartition(3).orderBy("count")
     write_table(df, folder, fmt, ordered=True)
     assert len(data_files(folder)) == 1
