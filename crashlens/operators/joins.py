@@ -9,24 +9,16 @@ this linear in the input instead of quadratic in the largest crash:
   partial aggregation, so a hot crash collapses inside every task), the
   small aggregates are joined, and the product of the two counts is summed.
   See :func:`pair_weights`.
-* **Weighted, salted pair join.** When the pairs themselves are the result,
-  :func:`pair_join` collapses identical rows into one weighted row, finds the
-  crashes whose pair count exceeds a per-task budget, splits the larger side
-  of those crashes across several salt buckets (by weight, so even a single
-  row repeated a million times is split), replicates the smaller side into
-  every bucket, joins on ``(key, salt)`` and expands the weights back into
-  rows with bounded-size arrays. The joined weighted rows of those crashes
-  are few but stand for most of the output, and whatever join strategy Spark
-  picks they may sit in one task; so their weights are cut into slices of
-  at most the budget and spread over a fixed number of partitions before
-  the expansion. Only crashes above the budget pay for the salting and the
-  extra (small) shuffle; all others join and expand in place.
+* **Salted pair join.** When the pairs themselves are the result,
+  :func:`pair_join` is a plain join for ordinary crashes. The rows of a crash
+  with very many pairs are dealt over a grid of buckets, so that no task
+  emits more than a budget of its pairs.
 
 Broadcasts are forced only for tables with a size bound that does not grow
 with the data: the top-k list of ``keep_frequent_values`` (at most ``k``
-rows) and the hot-key table of ``pair_join`` (at most ``max_hot_keys``
-rows). Every other join strategy is left to Spark's adaptive execution,
-which decides from measured sizes at run time.
+rows) and the hot keys of ``pair_join`` (fewer than ``HOT_KEYS``). Every other
+join strategy is left to Spark's adaptive execution, which decides from
+measured sizes at run time.
 """
 
 from __future__ import annotations
@@ -36,15 +28,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pairs one join task should produce for a single key before the key is split.
-DEFAULT_PAIR_BUDGET = 2_000_000
-# Upper limit of the buckets one hot key is split into (limits replication of
-# the smaller side; the result stays exact whatever the limit).
-DEFAULT_MAX_SALTS = 1024
-# Most keys salted by one join: bounds the broadcast hot-key table.
-DEFAULT_MAX_HOT_KEYS = 100_000
-# Largest array built when expanding a weight into rows.
-EXPAND_CHUNK = 4096
+#: Pairs that one bucket of a split key should emit at most.
+PAIR_BUDGET = 2_000_000
+#: A key is split only if it has more than this part of all pairs, so that fewer keys than this can be.
+HOT_KEYS = 100_000
 
 
 def keep_frequent_values(df: DataFrame, column: str, top_values: DataFrame) -> DataFrame:
@@ -74,110 +61,53 @@ def pair_weights(
     return joined.withColumn(out, F.col(left_weight) * F.col(right_weight)).drop(left_weight, right_weight)
 
 
-def expand_weight(df: DataFrame, weight: str) -> DataFrame:
-    """Replace each row by ``weight`` copies of itself (weight column dropped).
+def hot_keys(left: DataFrame, right: DataFrame, key: str, pair_budget: int) -> DataFrame:
+    """Keys with more pairs than ``pair_budget``, and into how many parts each side's rows are to be dealt.
 
-    Uses two nested explodes over arrays of at most ``EXPAND_CHUNK``
-    elements per level, so a large weight never builds a large array.
+    Any two parts of a key have about ``pair_budget`` pairs at most. Only the key
+    columns are read.
     """
-    w = F.col(weight)
-    keep = [c for c in df.columns if c != weight]
-    chunks = F.sequence(F.lit(0).cast("long"), F.expr(f"({weight} - 1) div {EXPAND_CHUNK}"))
-    step = df.where(w > 0).select(*keep, w, F.explode(chunks).alias("_chunk"))
-    size = F.least(F.lit(EXPAND_CHUNK).cast("long"), w - F.col("_chunk") * EXPAND_CHUNK)
-    return step.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")).select(*keep)
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_ln")).join(
+        right.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("_rn")), key
+    )
+    pairs = F.col("_ln") * F.col("_rn")
+    least = F.greatest(F.lit(float(pair_budget)), counts.agg(F.sum(pairs) / HOT_KEYS).scalar())
+    # Up to the square root of the budget the rows of the right side stay together.
+    together = F.least(F.col("_rn"), F.sqrt(F.lit(float(pair_budget))))
+    return counts.where(pairs > least).select(
+        key,
+        F.ceil(F.col("_ln") * together / pair_budget).cast("int").alias("_left_parts"),
+        F.ceil(F.col("_rn") / together).cast("int").alias("_right_parts"),
+    )
 
 
-def pair_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    pair_budget: int = DEFAULT_PAIR_BUDGET,
-    max_salts: int = DEFAULT_MAX_SALTS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    spread_partitions: int | None = None,
-) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, key: str, pair_budget: int = PAIR_BUDGET) -> DataFrame:
     """Inner equi-join on ``key`` emitting every pair of rows, repeats multiplying.
 
     ``left`` and ``right`` must share only ``key``. The output has ``key``
     once, then the other columns of ``left`` and of ``right``: exactly the
     rows of ``left.join(right, key)``, in no particular order.
 
-    Keys whose pair count exceeds ``pair_budget`` are split over up to
-    ``max_salts`` buckets. The ``max_hot_keys`` heaviest such keys are
-    salted; that bound makes the broadcast of the hot-key table safe. Any
-    further heavy key is still joined exactly, just without salting.
-    The output of salted keys is expanded over ``spread_partitions`` tasks
-    (default: the session's ``spark.sql.shuffle.partitions``).
+    The rows of keys with more than ``pair_budget`` pairs are numbered and dealt
+    into parts; each part of one side meets each part of the other in a bucket
+    of its own. The inputs should come from files or stored tables, whose rows
+    keep their numbers when a task is repeated.
     """
-    lcols = [c for c in left.columns if c != key]
-    rcols = [c for c in right.columns if c != key]
-    if set(lcols) & set(rcols):
-        raise ValueError(f"pair_join sides share columns besides {key}: {set(lcols) & set(rcols)}")
-
-    # Identical rows collapse into one weighted row (partial aggregation keeps
-    # a hot key to a few rows per task), so a crash made of many copies of the
-    # same row is split by weight like any other. The per-key row counts are
-    # sums over the collapsed rows, so each input is scanned and shuffled once.
-    lrows = left.groupBy(key, *lcols).agg(F.count(F.lit(1)).alias("_lw"))
-    rrows = right.groupBy(key, *rcols).agg(F.count(F.lit(1)).alias("_rw"))
-    lstat = lrows.groupBy(key).agg(F.sum("_lw").alias("_ln"))
-    rstat = rrows.groupBy(key).agg(F.sum("_rw").alias("_rn"))
-    pairs = F.col("_ln") * F.col("_rn")
-    hot = (
-        lstat.join(rstat, key)
-        .where(pairs > pair_budget)
-        .orderBy(pairs.desc(), F.col(key))
-        .limit(max_hot_keys)
-        .select(
-            key,
-            F.least(F.ceil(pairs / F.lit(pair_budget)), F.lit(max_salts)).cast("long").alias("_salts"),
-            (F.col("_ln") >= F.col("_rn")).alias("_split_left"),
-        )
-    )
-    hot = F.broadcast(hot)
-
-    def salted(df: DataFrame, weight: str, columns: list[str], split_left: bool) -> DataFrame:
-        df = df.join(hot, key, "left")
-        s = F.coalesce(F.col("_salts"), F.lit(1).cast("long"))
-        split = F.coalesce(F.col("_split_left"), F.lit(True))
-        split = split if split_left else ~split
-        w = F.col(weight)
-        # A split row is cut into up to ``s`` parts that share its weight; a
-        # replicated row is copied into every one of the ``s`` buckets.
-        parts = F.when(split, F.least(s, w)).otherwise(s)
-        df = df.select(
-            key, *columns, w.alias(weight), s.alias("_s"), split.alias("_split"), parts.alias("_parts"),
-            F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"),
-        )
-        first_bucket = F.pmod(F.xxhash64(F.col(key), *[F.col(c) for c in columns]), F.col("_s"))
-        split_salt = F.pmod(first_bucket + F.col("_part"), F.col("_s"))
-        split_weight = F.expr(f"{weight} div _parts") + F.when(F.col("_part") < w % F.col("_parts"), 1).otherwise(0)
-        out = [
-            key,
-            *columns,
-            F.when(F.col("_split"), split_salt).otherwise(F.col("_part")).alias("_salt"),
-            F.when(F.col("_split"), split_weight).otherwise(w).alias(weight),
-        ]
-        return df.select(*out, F.col("_s")) if split_left else df.select(*out)
-
-    ls = salted(lrows, "_lw", lcols, True)
-    rs = salted(rrows, "_rw", rcols, False)
-    out = [key, *lcols, *rcols]
-    joined = ls.join(rs, [key, "_salt"]).select(
-        *out, "_salt", "_s", (F.col("_lw") * F.col("_rw")).alias("_w")
-    )
-    cold = joined.where(F.col("_s") == 1).select(*out, "_w")
-    # Salted keys: cut each weight into slices of at most ``pair_budget`` rows
-    # and hash the slices over a fixed partition count. A fixed count keeps
-    # adaptive execution from coalescing this tiny shuffle back into one task.
-    if spread_partitions is None:
-        spread_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = F.col("_w")
-    slice_ids = F.sequence(F.lit(0).cast("long"), F.expr(f"(_w - 1) div {pair_budget}"))
-    slices = joined.where(F.col("_s") > 1).select(*out, "_salt", w, F.explode(slice_ids).alias("_slice"))
-    slices = slices.select(
-        *out, "_salt", "_slice", F.least(F.lit(pair_budget).cast("long"), w - F.col("_slice") * pair_budget).alias("_w")
-    )
-    hot_rows = slices.repartition(spread_partitions, key, "_salt", "_slice").select(*out, "_w")
-    return expand_weight(cold.unionByName(hot_rows), "_w")
+    shared = (set(left.columns) & set(right.columns)) - {key}
+    if shared:
+        raise ValueError(f"pair_join sides share columns besides {key}: {shared}")
+    hot = F.broadcast(hot_keys(left, right, key, pair_budget))
+
+    ordinary = left.join(hot.select(key), key, "left_anti").join(right, key)
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row of a hot key with its part, once for each part of the other side."""
+        part = F.pmod("_number", f"{own}_parts").cast("int").alias(own)
+        copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(other)
+        # A fixed number of partitions: few rows stand for many pairs, and would else be put into one task.
+        numbered = side.withColumn("_number", F.monotonically_increasing_id()).join(hot, key)
+        return numbered.select(*side.columns, part, copies).repartition(n_tasks, key, "_left", "_right")
+
+    split = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), [key, "_left", "_right"])
+    return ordinary.unionByName(split.drop("_left", "_right"))

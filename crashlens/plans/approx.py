@@ -1,21 +1,21 @@
 """Approximate distinct crash counts for very large inputs.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per task and merges
-sketches, so counting distinct crashes needs neither a shuffle of crash ids
-nor a per-group set. The relative standard deviation is a parameter
-(default 1 %, well inside a 5 % error budget).
+HyperLogLog sketches are kept per task and merged, so counting distinct
+crashes per group needs no set of crash ids. The sketches count small groups
+exactly and estimate large ones with a standard error of about 0.7 %.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses, corrected
 
-DEFAULT_RSD = 0.01
+#: Binary logarithm of the number of buckets of a sketch.
+SKETCH_SIZE = 14
 
 # Exact counterparts of the estimates, for checking them (DuckDB dialect).
 EXACT_INSURED_HEAVY_DAMAGE_CRASHES_SQL = """
@@ -38,27 +38,30 @@ GROUP BY p.DRVR_ZIP
 """
 
 
-def approx_insured_heavy_damage_crashes(damages: DataFrame, units: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct crashes among analysis 9's qualifying pairings (column ``crashes``).
+def approx_insured_heavy_damage_crashes(damages: DataFrame, units: DataFrame) -> DataFrame:
+    """Number of distinct crashes among analysis 9's qualifying pairings (column ``crashes``).
 
     A crash qualifies when it has a ``NONE`` damage note and an insured,
-    heavily damaged unit row. Each side is first reduced to its crash ids
-    with map-side combining, so a crash with a huge number of rows costs one
-    row per task; the two reduced sides are hash-partitioned alike and meet
-    without another shuffle, and the sketch is merged across tasks.
+    heavily damaged unit row. Each side is reduced to its crash ids with
+    map-side combining before they meet; as the ids are then distinct, they
+    are simply counted.
     """
     notes = damages.where(F.col("DAMAGED_PROPERTY") == "NONE").select("CRASH_ID").distinct()
     crashes = analyses.insured_heavy_damage_units(units).select("CRASH_ID").distinct()
     rows = crashes.join(notes, "CRASH_ID", "left_semi")
-    return rows.agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("crashes"))
+    return rows.agg(F.count("CRASH_ID").cast("double").alias("crashes"))
 
 
 def approx_alcohol_zip_crashes(
     units: DataFrame,
     persons: DataFrame,
-    rsd: float = DEFAULT_RSD,
+    sketch_size: int = SKETCH_SIZE,
     driver_types: Sequence[str] = corrected.DRIVERS,
 ) -> DataFrame:
     """Per driver ZIP, estimated distinct alcohol-related crashes of the unit's own driver."""
     pairs = corrected.alcohol_crashes_by_zip(units, persons, driver_types)
-    return pairs.groupBy("DRVR_ZIP").agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("crashes"))
+    return pairs.groupBy("DRVR_ZIP").agg(distinct_estimate("CRASH_ID", sketch_size).cast("double").alias("crashes"))
+
+
+def distinct_estimate(column: str, sketch_size: int = SKETCH_SIZE) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_size))

@@ -16,26 +16,9 @@ from crashlens.sources.catalog import CrashTables, catalog_summary
 from crashlens.sources.schema_check import check_input_schemas
 
 
-_CATALOGS: dict[tuple[str, str], CrashTables] = {}
-
-
 def tables(spark: SparkSession, folder: str) -> CrashTables:
-    """The catalog of ``folder``, opened once per Spark application and reused by later jobs.
-
-    Opening resolves file listings and footers only; the DataFrames stay
-    lazy, so reusing them costs nothing and spares every job the metadata
-    round trips. Call :func:`forget` after replacing files in the folder.
-    """
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _CATALOGS:
-        _CATALOGS[key] = CrashTables.from_folder(spark, folder)
-    return _CATALOGS[key]
-
-
-def forget(folder: str | None = None) -> None:
-    """Drop cached catalogs (of one folder, or all)."""
-    for key in [k for k in _CATALOGS if folder is None or k[1] == folder]:
-        del _CATALOGS[key]
+    """The tables of ``folder`` as it is now; files added later are seen by the next call."""
+    return CrashTables.from_folder(spark, folder)
 
 
 # The ten analyses, default mode ----------------------------------------------

@@ -126,7 +126,7 @@ def corrected_analyses(driver_types: Sequence[str] = corrected.DRIVERS) -> list[
     """The ten analyses answering their questions as worded."""
     d = tuple(driver_types)
     return [
-        Analysis(1, lambda t: corrected.male_fatalities_corrected(t.persons), SORTED, True),
+        Analysis(1, lambda t: corrected.male_fatalities_corrected(t.persons), SORTED),
         Analysis(2, lambda t: corrected.two_wheelers_corrected(t.units), VALUE),
         Analysis(3, lambda t: corrected.fatal_no_airbag_makes_corrected(t.units, t.persons, driver_types=d), COLUMN, True),
         Analysis(4, lambda t: corrected.licensed_hit_and_run_corrected(t.units, t.persons, d), VALUE),
@@ -134,7 +134,7 @@ def corrected_analyses(driver_types: Sequence[str] = corrected.DRIVERS) -> list[
         Analysis(6, lambda t: corrected.casualty_makes_corrected(t.units), COLUMN, True),
         Analysis(7, lambda t: corrected.body_style_ethnicity_corrected(t.units, t.persons), NONE, True),
         Analysis(8, lambda t: corrected.alcohol_zip_codes_corrected(t.units, t.persons, driver_types=d), COLUMN, True),
-        Analysis(9, lambda t: corrected.insured_heavy_damage_corrected(t.units, t.damages), SORTED, True),
+        Analysis(9, lambda t: corrected.insured_heavy_damage_corrected(t.units, t.damages), SORTED),
         Analysis(10, lambda t: corrected.speeding_makes_corrected(t.charges, t.persons, t.units, driver_types=d), COLUMN, True),
     ]
 

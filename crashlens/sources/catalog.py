@@ -15,6 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens import schemas
 from crashlens.sources.csv import read_csv_table
@@ -72,14 +73,17 @@ def open_stored(spark: SparkSession, table: str, path: str, fmt: str | None = No
     """Open one crash table lazily with the column names and types it is stored with.
 
     Parquet keeps its own types (read from the footer); CSV has none, so its
-    header-named text columns are cast to the declared types; JSON is read
-    with the declared schema, since inferring it would scan the data.
+    header-named text columns are cast to the declared types; JSON is scanned
+    once for the keys it has, and read with their declared types, so that a
+    missing column is noticed.
     """
     fmt = fmt or detect_format(path)
     if fmt == "csv":
         return read_csv_table(spark, path, table)
     if fmt == "json":
-        return spark.read.schema(schemas.declared_schema(table)).json(path)
+        present = set(spark.read.option("primitivesAsString", "true").json(path).columns)
+        fields = [field for field in schemas.declared_schema(table) if field.name in present]
+        return spark.read.schema(T.StructType(fields)).json(path)
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unsupported input format {fmt!r} for table {table}")

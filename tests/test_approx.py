@@ -38,3 +38,9 @@ def test_approx_zero_when_nothing_qualifies(spark, tmp_path):
     units = spark.read.parquet(f"{folder}/units_use.parquet")
     (estimate,) = approx.approx_insured_heavy_damage_crashes(damages, units).collect()[0]
     assert estimate == 0.0
+
+
+def test_small_groups_stay_within_five_percent(spark):
+    rows = spark.range(3000 * 20).selectExpr("id % 3000 as zip", "id as crash").where("crash < 3000 * (10 + zip % 11)")
+    counts = rows.groupBy("zip").agg(approx.distinct_estimate("crash").alias("estimate")).collect()
+    assert len(counts) == 3000 and all(within(r.estimate, 10 + r.zip % 11) for r in counts)

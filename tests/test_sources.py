@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from comparisons import data_dir
 from crashlens import schemas
-from crashlens.sources.catalog import CrashTables, MissingColumnError, catalog_summary
+from crashlens.plans import jobs
+from crashlens.sources.catalog import CrashTables, MissingColumnError, catalog_summary, open_table
 from crashlens.sources.csv import CSV_WRITE_OPTIONS, read_csv_table
 from crashlens.sources.schema_check import check_input_schemas, raise_on_missing
 from crashlens.sources.sink import read_table, write_table
@@ -129,3 +130,28 @@ def test_schema_check_on_given_tables(spark):
     rows = check_input_schemas(spark, CrashTables.from_folder(spark, folder).stored_tables()).collect()
     assert len(rows) == sum(len(c) for c in schemas.REQUIRED_COLUMNS.values())
     assert all(r.present and r.type_ok for r in rows)
+
+
+def test_lone_nulls_and_line_breaks_survive_csv(spark, tmp_path):
+    rows = [("a\nb",), (None,), ("",), ("c",)]
+    write_table(spark.createDataFrame(rows, "v string"), str(tmp_path / "one"), "csv")
+    back = read_table(spark, str(tmp_path / "one"), "csv", T.StructType([T.StructField("v", T.StringType())]))
+    assert sorted(map(str, back.collect())) == sorted(f"Row(v={v!r})" for (v,) in rows)
+
+
+def test_json_input_with_a_missing_column_is_refused(spark, tmp_path):
+    units = spark.read.parquet(f"{data_dir('sf0.001')}/units_use.parquet").drop("VEH_MAKE_ID")
+    units.write.json(str(tmp_path / "units_use"))
+    with pytest.raises(Exception, match="VEH_MAKE_ID"):
+        open_table(spark, "units_use", str(tmp_path / "units_use"), "json").select("VEH_MAKE_ID").count()
+
+
+def test_files_added_to_a_folder_are_counted(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in schemas.REQUIRED_COLUMNS:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = jobs.count_rows_job(spark, str(tmp_path)).collect()
+    spark.read.parquet(f"{source}/units_use.parquet").write.mode("append").parquet(f"{tmp_path}/units_use.parquet")
+    after = jobs.count_rows_job(spark, str(tmp_path)).collect()
+    counts = [{row[0]: row[1] for row in rows}["units_use"] for rows in (before, after)]
+    assert counts[1] == 2 * counts[0] > 0
