@@ -1,6 +1,6 @@
 """Removal of passages that repeat across a corpus, by windows of three lines.
 
-Each window of consecutive lines is hashed, the corpus-wide first occurrence of
+A line or two with many words are a window of their own. Each window of consecutive lines is hashed, the corpus-wide first occurrence of
 each repeated window is found, and the lines covered by its other occurrences
 are removed. The first occurrence of any single line always stays: the window
 that would remove it would occur earlier, and so would the line.
@@ -16,34 +16,45 @@ from crashlens.llm.storage import stored
 #: Lines in a window.
 WINDOW = 3
 
+#: One or two lines are a window too if they have more words than this.
+LONG_WORDS = 50
+
 
 def line_windows(lines: Column) -> Column:
-    """Start (from 0) and 128-bit hash of each window with two or more lines that hold text.
+    """Start (from 0), number of lines and 128-bit hash of each window of ``lines``.
 
-    White space around a line is ignored.
+    Windows of ``WINDOW`` lines count if two or more of these hold text, shorter
+    ones if they have over ``LONG_WORDS`` words. White space around a line is ignored.
     """
     trimmed = F.transform(lines, lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
-    starts = F.when(F.size(lines) >= WINDOW, F.sequence(F.lit(0), F.size(lines) - WINDOW)).otherwise(F.array().cast("array<int>"))
 
-    def window(own: Column) -> Column:
+    def windows(own: Column, width: int) -> Column:
         def at(start: Column) -> Column:
-            parts = [F.get(own, start + i) for i in range(WINDOW)]
-            filled = sum((F.when(part != "", 1).otherwise(0) for part in parts), F.lit(0))
+            parts = [F.get(own, start + i) for i in range(width)]
             return F.struct(
                 start.alias("start"),
+                F.lit(width).alias("n_lines"),
                 F.xxhash64(*parts).alias("hash"),
                 F.xxhash64(F.lit("second"), *parts).alias("hash2"),
-                filled.alias("filled"),
             )
 
-        return F.filter(F.transform(starts, at), lambda found: found["filled"] >= 2)
+        def counts(start: Column) -> Column:
+            parts = [F.get(own, start + i) for i in range(width)]
+            if width == WINDOW:
+                return sum((F.when(part != "", 1).otherwise(0) for part in parts), F.lit(0)) >= 2
+            text = F.concat_ws(" ", *parts)
+            # So many words have at least twice as many characters; most lines are too short to be split.
+            return (F.length(text) > 2 * LONG_WORDS) & (F.size(F.array_remove(F.split(text, r"\s+"), "")) > LONG_WORDS)
+
+        some = F.when(F.size(own) >= width, F.sequence(F.lit(0), F.size(own) - width)).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(some, counts), at)
 
     # A list of one element binds the trimmed lines once for all windows.
-    return F.flatten(F.transform(F.array(trimmed), window))
+    return F.flatten(F.transform(F.array(trimmed), lambda own: F.concat(*[windows(own, n + 1) for n in range(WINDOW)])))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``start`` of each occurrence of a repeated window but its first.
+    """``doc_id``, ``text_key``, ``start`` and ``n_lines`` of each occurrence of a repeated window but its first.
 
     Occurrences are ordered by ``doc_id`` (nulls first), ``text_key`` (a hash of
     the text) and place. Rows alike in id and text count as one document.
@@ -51,39 +62,38 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     windows = documents.where("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.explode(line_windows(F.split("text", "\n"))).alias("at")
     )
-    windows = stored(windows.select("at.hash", "at.hash2", F.struct("doc_id", "text_key", "at.start").alias("place")))
+    windows = stored(windows.select("at.hash", "at.hash2", F.struct("doc_id", "text_key", "at.start").alias("place"), "at.n_lines"))
     counted = windows.groupBy("hash", "hash2").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     # Stored, so that the join deals out both sides anew and can split a window that very many documents hold.
     repeated = stored(counted.where("first != last").select("hash", "hash2", "first"))
     later = windows.join(repeated, ["hash", "hash2"]).where("place != first")
-    return later.select("place.doc_id", "place.text_key", "place.start")
+    return later.select("place.doc_id", "place.text_key", "place.start", "n_lines")
 
 
-def without_windows(lines: Column, starts: Column) -> Column:
-    """``lines`` without those covered by windows at ``starts`` (ascending, at least one)."""
-    count = F.size(starts)
+def without_places(lines: Column, covered: Column) -> Column:
+    """``lines`` without those at the places ``covered`` (from 0, in any order)."""
 
-    def between(i: Column) -> Column:
-        begin = F.when(i == 0, 0).otherwise(F.get(starts, i - 1) + WINDOW)
-        end = F.when(i == count, F.size(lines)).otherwise(F.get(starts, i))
-        return F.slice(lines, begin + 1, F.greatest(end - begin, F.lit(0)))
+    def kept(own: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), covered), lambda i: F.get(own, i))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), count), between))
+    return F.flatten(F.transform(F.array(lines), kept))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with passages of three lines or more kept at their first occurrence alone.
+    """``documents`` with passages of three lines or over 50 words kept at their first occurrence alone.
 
     ``text`` loses the removed lines, ``n_chars`` is counted anew where it is a
     column, and ``n_removed_lines`` is added. Every row stays, also if no text is
     left. A null text stays null.
     """
-    starts = repeated_windows(documents).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    found = repeated_windows(documents).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "n_lines")).alias("windows"))
+    places = F.transform("windows", lambda at: F.sequence(at["start"], at["start"] + at["n_lines"] - 1))
+    covered = found.select("doc_id", "text_key", F.array_distinct(F.flatten(places)).alias("covered"))
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    same = rows["id"].eqNullSafe(starts["doc_id"]) & (rows["key"] == starts["text_key"])
+    same = rows["id"].eqNullSafe(covered["doc_id"]) & (rows["key"] == covered["text_key"])
     lines = F.split("row.text", "\n")
-    kept = F.when(F.col("starts").isNotNull(), without_windows(lines, F.col("starts")))
-    changed = rows.join(starts, same, "left").select("row", F.size(lines).alias("n_lines"), kept.alias("lines"))
+    kept = F.when(F.col("covered").isNotNull(), without_places(lines, F.col("covered")))
+    changed = rows.join(covered, same, "left").select("row", F.size(lines).alias("n_lines"), kept.alias("lines"))
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join("lines", "\n"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return changed.select(

@@ -142,10 +142,10 @@ def plain_line_dedup(texts):
     seen, out = set(), []
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
-        for i in range(len(lines) - 2):
-            window = tuple(line.strip() for line in lines[i : i + 3])
-            if sum(map(bool, window)) >= 2:
-                gone |= {i, i + 1, i + 2} if window in seen else set()
+        for i, n in ((i, n) for i in range(len(lines)) for n in (1, 2, 3) if i + n <= len(lines)):
+            window = tuple(line.strip() for line in lines[i : i + n])
+            if sum(map(bool, window)) >= 2 if n == 3 else len(" ".join(window).split()) > 50:
+                gone |= set(range(i, i + n)) if window in seen else set()
                 seen.add(window)
         out.append((None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
     return out
@@ -155,6 +155,9 @@ def test_repeated_lines_match_plain_version(spark):
     rng = random.Random(3)
     texts = ["\n".join(rng.choices(["a", " a ", "b", "c", "", "d e"], k=rng.randint(1, 12))) for _ in range(60)]
     texts += [None, "", "\n\n\n\n", "x\nx\nx\nx\nx", "p\nq\nr", "p\nq\nr\ns"]
+    fifty, more = " ".join(map(str, range(50))), " ".join(map(str, range(100, 151)))
+    texts += [f"{fifty}\nfirst", f"{more}\nfirst", f"{fifty}\nsecond\n {more}", more, f"{fifty}\n{more}\nlast", f"half {fifty}\nword", f"x\nhalf {fifty}"]
+    texts += [f"{fifty}\nsplit here\nend", f"start\n\n{fifty}\nsplit here"]
     result = without_repeated_lines(documents(spark, texts))
     assert result.columns == ["doc_id", "text", "source", "own_id", "row", "n_removed_lines"]
     rows = sorted(result.collect(), key=lambda r: r.doc_id)
