@@ -20,6 +20,11 @@ WINDOW = 3
 LONG_WORDS = 50
 
 
+def n_words(line: Column) -> Column:
+    """Number of words of a line without white space around it, by the spaces between them."""
+    return F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+
+
 def line_windows(lines: Column) -> Column:
     """Start (from 0), number of lines and 128-bit hash of each window of ``lines``.
 
@@ -28,7 +33,7 @@ def line_windows(lines: Column) -> Column:
     """
     trimmed = F.transform(lines, lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
 
-    def windows(own: Column, width: int) -> Column:
+    def windows(own: Column, sizes: Column, width: int) -> Column:
         def at(start: Column) -> Column:
             parts = [F.get(own, start + i) for i in range(width)]
             return F.struct(
@@ -39,18 +44,20 @@ def line_windows(lines: Column) -> Column:
             )
 
         def counts(start: Column) -> Column:
-            parts = [F.get(own, start + i) for i in range(width)]
-            if width == WINDOW:
-                return sum((F.when(part != "", 1).otherwise(0) for part in parts), F.lit(0)) >= 2
-            text = F.concat_ws(" ", *parts)
-            # So many words have at least twice as many characters; most lines are too short to be split.
-            return (F.length(text) > 2 * LONG_WORDS) & (F.size(F.array_remove(F.split(text, r"\s+"), "")) > LONG_WORDS)
+            words = [F.get(sizes, start + i) for i in range(width)]
+            if width < WINDOW:
+                return sum(words, F.lit(0)) > LONG_WORDS
+            return sum((F.least(n, F.lit(1)) for n in words), F.lit(0)) >= 2
 
         some = F.when(F.size(own) >= width, F.sequence(F.lit(0), F.size(own) - width)).otherwise(F.array().cast("array<int>"))
         return F.transform(F.filter(some, counts), at)
 
-    # A list of one element binds the trimmed lines once for all windows.
-    return F.flatten(F.transform(F.array(trimmed), lambda own: F.concat(*[windows(own, n + 1) for n in range(WINDOW)])))
+    def all_windows(own: Column) -> Column:
+        sizes = F.array(F.transform(own, n_words))
+        return F.flatten(F.transform(sizes, lambda sizes: F.concat(*[windows(own, sizes, n + 1) for n in range(WINDOW)])))
+
+    # Lists of one element bind the trimmed lines and their sizes once for all windows.
+    return F.flatten(F.transform(F.array(trimmed), all_windows))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
