@@ -8,11 +8,14 @@ Each job takes a session and a folder holding the six crash tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schemas
-from crashlens.plans import analyses, approx, basic, corrected, licences
-from crashlens.sources.catalog import CrashTables, catalog_summary
+from crashlens.plans import analyses, approx, basic, corrected, crash_records, licences, risk
+from crashlens.session import scratch_folder
+from crashlens.sources.catalog import CrashTables, catalog_summary, open_table
 from crashlens.sources.schema_check import check_input_schemas
 
 
@@ -298,6 +301,37 @@ def alcohol_zip_crash_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return licences.alcohol_zip_crash_counts(t.units, t.persons)
 
 
+# Crash records and risks -----------------------------------------------------
+
+
+def crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return open_table(spark, schemas.CRASHES, os.path.join(folder, f"{schemas.CRASHES}.parquet"))
+
+
+def crash_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The trends, stored by month in a fresh scratch folder."""
+    t = tables(spark, folder)
+    trends = crash_records.crash_trends(crashes(spark, folder), t.units, t.persons, t.charges)
+    return crash_records.write_trends(trends, scratch_folder(spark, "trends"))
+
+
+def crash_data_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit of all seven tables, with the orphaned rows in a fresh scratch folder."""
+    t = tables(spark, folder)
+    rows = {name: t.table(name) for name in schemas.REQUIRED_COLUMNS} | {schemas.CRASHES: crashes(spark, folder)}
+    return crash_records.crash_data_audit(rows, scratch_folder(spark, "quarantine"), scratch_folder(spark, "audit"))
+
+
+def factor_fatality_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return risk.factor_fatality_risk(t.units, t.persons)
+
+
+def injury_risk_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return risk.injury_risk_scores(t.persons, t.units)
+
+
 # Sources ---------------------------------------------------------------------
 
 

@@ -1,7 +1,7 @@
 """Reference SQL of the queries, for cross-checking with another SQL engine.
 
 Each ``sql/<query>.sql`` file states what one query returns as plain SQL over
-the six crash tables registered as views under their table names
+the crash tables registered as views under their table names
 (``units_use``, ``primary_person_use`` ...). The SQL is written the obvious,
 brute-force way (plain many-to-many joins, ``count(DISTINCT ...)``), so it is
 an independent statement of the result rather than a copy of the Spark plan.

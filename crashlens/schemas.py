@@ -1,6 +1,6 @@
 """Declared schemas and shared vocabulary of the crash-records extract.
 
-Six tables share ``CRASH_ID``. Column names are the extract's own and form the
+All tables share ``CRASH_ID``. Column names are the extract's own and form the
 data contract; types are declared here so that no job ever pays for (or is
 misled by) schema inference. Identifiers are 64/32-bit integers, every
 ``*_CNT`` column is a 32-bit integer and everything else is text, including
@@ -19,6 +19,8 @@ CHARGES = "charges_use"
 DAMAGES = "damages_use"
 ENDORSEMENTS = "endorse_use"
 RESTRICTIONS = "restrict_use"
+# Filed versions of the crash records themselves; not among the inputs of the report.
+CRASHES = "crash_use"
 
 # Configuration keys of the six inputs, mapped to the tables they open.
 CONFIG_KEYS: dict[str, str] = {
@@ -75,6 +77,8 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
     RESTRICTIONS: ["CRASH_ID", "UNIT_NBR"],
 }
 
+CRASHES_COLUMNS = ["CRASH_ID", "CRASH_DATE", "CNTY_ID", "AMEND_NBR"]
+
 # Columns that are known and typed when present but not required.
 OPTIONAL_COLUMNS: dict[str, list[str]] = {
     CHARGES: ["CITATION_NBR"],
@@ -87,14 +91,20 @@ def declared_type(column: str) -> T.DataType:
     """Type a crash-table column is declared with, by name."""
     if column == "CRASH_ID":
         return T.LongType()
-    if column in ("UNIT_NBR", "PRSN_NBR") or column.endswith("_CNT"):
+    if column == "CRASH_DATE":
+        return T.DateType()
+    if column in ("UNIT_NBR", "PRSN_NBR", "AMEND_NBR") or column.endswith("_CNT"):
         return T.IntegerType()
     return T.StringType()
 
 
+def required_columns(table: str) -> list[str]:
+    return CRASHES_COLUMNS if table == CRASHES else REQUIRED_COLUMNS[table]
+
+
 def declared_schema(table: str) -> T.StructType:
     """Declared schema of a table: required columns, then known optional ones."""
-    names = REQUIRED_COLUMNS[table] + OPTIONAL_COLUMNS.get(table, [])
+    names = required_columns(table) + OPTIONAL_COLUMNS.get(table, [])
     return T.StructType([T.StructField(n, declared_type(n), True) for n in names])
 
 

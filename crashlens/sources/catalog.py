@@ -37,7 +37,7 @@ def detect_format(path: str) -> str:
 def missing_columns(df: DataFrame, table: str) -> list[str]:
     """Required columns of ``table`` that ``df`` lacks (exact, case-sensitive names)."""
     present = set(df.columns)
-    return [c for c in schemas.REQUIRED_COLUMNS[table] if c not in present]
+    return [c for c in schemas.required_columns(table) if c not in present]
 
 
 def require_columns(df: DataFrame, table: str) -> None:

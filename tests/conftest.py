@@ -19,7 +19,7 @@ if ROOT not in sys.path:
 # Spark's Python workers import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-CRASH_TABLES = ["units_use", "primary_person_use", "charges_use", "damages_use", "endorse_use", "restrict_use"]
+CRASH_TABLES = ["units_use", "primary_person_use", "charges_use", "damages_use", "endorse_use", "restrict_use", "crash_use"]
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +42,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def duck_views():
-    """Factory: a DuckDB connection with the six crash tables of one data set as views."""
+    """Factory: a DuckDB connection with the crash tables of one data set as views."""
     import duckdb
 
     cache = {}
