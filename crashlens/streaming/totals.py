@@ -7,10 +7,11 @@ as the batch analyses runs incrementally: Spark keeps one state row per make
 or state in the checkpointed state store.
 
 Each micro-batch emits the complete current totals (a small table: one row
-per key), which ``foreachBatch`` writes over the sink table. Together with
-the checkpoint this gives exactly-once results: a batch replayed after a
-failure rewrites the same totals, and a restart resumes from the last
-committed batch without losing or counting any file twice.
+per key), which ``foreachBatch`` publishes as a new version of the sink table.
+Readers always find the newest complete version. Together with the checkpoint
+this gives exactly-once results: a batch replayed after a failure publishes the
+same totals again, and a restart resumes from the last committed batch without
+losing or counting any file twice.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens import schemas
 from crashlens.plans import analyses
+from crashlens.streaming.versions import publish, read_published
 
 
 def read_table_stream(
@@ -55,13 +57,6 @@ def non_female_counts_of(persons: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_sink(sink_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_path)
-
-    return write
-
-
 def start_totals_stream(
     spark: SparkSession,
     table: str,
@@ -74,7 +69,7 @@ def start_totals_stream(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream keeping ``totals(table rows)`` current in the Parquet table ``sink_path``.
+    """Start a stream keeping ``totals(table rows)`` current in the versioned table ``sink_path``.
 
     With ``available_now`` (the default) the query processes every file
     present and stops; otherwise it runs on a ``processing_time`` trigger
@@ -84,7 +79,7 @@ def start_totals_stream(
     writer = (
         totals(stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_sink(sink_path))
+        .foreachBatch(lambda batch, _: publish(batch, sink_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
@@ -114,4 +109,4 @@ def non_female_states_stream(
 
 def read_totals(spark: SparkSession, sink_path: str) -> DataFrame:
     """The current totals written by a totals stream."""
-    return spark.read.parquet(sink_path)
+    return read_published(spark, sink_path)
