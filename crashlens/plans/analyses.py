@@ -16,7 +16,7 @@ builds them with salting for crashes that would overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schemas
@@ -239,20 +239,25 @@ def insured_heavy_damage_answer(damages: DataFrame, units: DataFrame) -> DataFra
 # 10 ------------------------------------------------------------------------
 
 
+def colors_and_states(units: DataFrame) -> DataFrame:
+    """Number of unit rows for each colour and plate state; both top lists come from this one count."""
+    return units.groupBy("VEH_COLOR_ID", "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _most_frequent(counted: DataFrame, column: str, valid: Column, k: int) -> DataFrame:
+    # A filter on the column would be pushed below the shared count and split it in two.
+    counts = counted.groupBy(column).agg(F.sum(F.when(valid, F.col("rows"))).alias("count")).where("count is not null")
+    return ranking.top_k(counts, "count", column, k)
+
+
 def top_plate_states(units: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` non-numeric plate states with most unit rows (NULL counts as a value)."""
-    counts = units.where(E.is_non_numeric_code("VEH_LIC_STATE_ID")).groupBy("VEH_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return ranking.top_k(counts, "count", "VEH_LIC_STATE_ID", k)
+    return _most_frequent(colors_and_states(units), "VEH_LIC_STATE_ID", E.is_non_numeric_code("VEH_LIC_STATE_ID"), k)
 
 
 def top_vehicle_colors(units: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` colours other than ``NA`` (and NULL) with most unit rows."""
-    counts = units.where(F.col("VEH_COLOR_ID") != "NA").groupBy("VEH_COLOR_ID").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return ranking.top_k(counts, "count", "VEH_COLOR_ID", k)
+    return _most_frequent(colors_and_states(units), "VEH_COLOR_ID", F.col("VEH_COLOR_ID") != "NA", k)
 
 
 def speeding_makes(

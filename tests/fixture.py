@@ -8,6 +8,7 @@ tables; crash 5 has lower-case and padded spellings.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import SparkSession
@@ -106,10 +107,18 @@ CHARGES = [
 DAMAGES = [(1, "NONE"), (1, "NONE"), (1, "FENCE"), (2, "NONE"), (2, None), (3, "NONE"), (4, "MAILBOX"), (5, "none")]
 ENDORSEMENTS = [(1, 1, "NONE"), (1, 1, "NONE"), (2, 1, None)]
 RESTRICTIONS = [(1, 1, "A - CORRECTIVE LENSES"), (3, 2, "NONE")]
+CRASHES = [
+    (1, datetime.date(2020, 5, 1), "TRAVIS", 0),
+    (1, datetime.date(2020, 6, 1), "travis ", 1),
+    (2, datetime.date(2021, 6, 2), "TRAVIS", 0),
+    (2, datetime.date(2021, 6, 2), "TRAVIS", 0),
+    (3, None, "BEXAR", None),
+    (7, datetime.date(2021, 6, 3), None, 0),
+]
 
 
 def write_fixture(spark: SparkSession, folder: str) -> str:
-    """Write the six tables as ``<table>.parquet`` under ``folder``."""
+    """Write the tables as ``<table>.parquet`` under ``folder``."""
     tables = {
         schemas.UNITS: (UNITS, schemas.declared_schema(schemas.UNITS)),
         schemas.PERSONS: (PERSONS, schemas.declared_schema(schemas.PERSONS)),
@@ -117,6 +126,7 @@ def write_fixture(spark: SparkSession, folder: str) -> str:
         schemas.DAMAGES: (DAMAGES, schemas.declared_schema(schemas.DAMAGES)),
         schemas.ENDORSEMENTS: (ENDORSEMENTS, schemas.declared_schema(schemas.ENDORSEMENTS)),
         schemas.RESTRICTIONS: (RESTRICTIONS, schemas.declared_schema(schemas.RESTRICTIONS)),
+        schemas.CRASHES: (CRASHES, schemas.declared_schema(schemas.CRASHES)),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))

@@ -140,3 +140,13 @@ def test_speeding_makes_corrected_counts_every_make_of_a_listed_unit(spark):
     )
     got = [tuple(r) for r in corrected.speeding_makes_corrected(charges, persons, units, n_colors=1, n_states=1).collect()]
     assert got == [("CHEVY", 1), ("FORD", 1), ("TOYOTA", 1)]
+
+
+def test_speeding_makes_reads_units_twice(spark, folder, capsys):
+    """Both top lists come from one count; the second scan finds the makes."""
+    result = jobs.speeding_makes_job(spark, folder)
+    result.collect()
+    capsys.readouterr()
+    result.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "units_use" in line for line in final.splitlines()) == 2
