@@ -21,8 +21,11 @@ LONG_WORDS = 50
 
 
 def n_words(line: Column) -> Column:
-    """Number of words of a line without white space around it, by the spaces between them."""
-    return F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    """Number of words of a line without white space around it, parted by white space of any kind and length."""
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    # Only lines with other white space than single spaces are split.
+    uneven = line.rlike(r"(?U)\s\s|[^\S ]")
+    return F.when(line == "", 0).when(uneven, F.size(F.split(line, r"(?U)\s+"))).otherwise(spaces + 1)
 
 
 def line_windows(lines: Column) -> Column:
@@ -31,7 +34,7 @@ def line_windows(lines: Column) -> Column:
     Windows of ``WINDOW`` lines count if two or more of these hold text, shorter
     ones if they have over ``LONG_WORDS`` words. White space around a line is ignored.
     """
-    trimmed = F.transform(lines, lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
+    trimmed = F.transform(lines, lambda line: F.regexp_replace(line, r"(?U)^\s+|\s+$", ""))
 
     def windows(own: Column, sizes: Column, width: int) -> Column:
         def at(start: Column) -> Column:

@@ -158,6 +158,12 @@ def test_repeated_lines_match_plain_version(spark):
     fifty, more = " ".join(map(str, range(50))), " ".join(map(str, range(100, 151)))
     texts += [f"{fifty}\nfirst", f"{more}\nfirst", f"{fifty}\nsecond\n {more}", more, f"{fifty}\n{more}\nlast", f"half {fifty}\nword", f"x\nhalf {fifty}"]
     texts += [f"{fifty}\nsplit here\nend", f"start\n\n{fifty}\nsplit here"]
+    # Words are parted by white space of any kind and length: long passages of tabs, short lines of many spaces.
+    for space in ("\t", "\u00a0", " \u3000 "):
+        long, half = (space.join(f"{n}{ord(space[-1])}" for n in range(count)) for count in (51, 26))
+        texts += [f"{long}\none", f"two\n{space}{long}{space}", f"{half}\n{half} x\nthree", f"four\n{half}\n{half} x"]
+    padded = f"left{' ' * 60}right"
+    texts += [f"{padded}\nfive", f"six\n{padded}", f"{padded}\n7"]
     result = without_repeated_lines(documents(spark, texts))
     assert result.columns == ["doc_id", "text", "source", "own_id", "row", "n_removed_lines"]
     rows = sorted(result.collect(), key=lambda r: r.doc_id)
