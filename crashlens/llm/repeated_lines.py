@@ -1,13 +1,16 @@
 """Removal of passages that repeat across a corpus, by windows of three lines.
 
-A line or two with many words are a window of their own. Each window of consecutive lines is hashed, the corpus-wide first occurrence of
-each repeated window is found, and the lines covered by its other occurrences
-are removed. The first occurrence of any single line always stays: the window
+A line or two with many words are a window of their own. Gaps between
+paragraphs, however wide, don't part a passage. Each window of consecutive lines is
+hashed, the corpus-wide first occurrence of each repeated window is found, and
+the lines covered by its other occurrences are removed. The first occurrence of any single line always stays: the window
 that would remove it would occur earlier, and so would the line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,38 +32,51 @@ def n_words(line: Column) -> Column:
 
 
 def line_windows(lines: Column) -> Column:
-    """Start (from 0), number of lines and 128-bit hash of each window of ``lines``.
+    """Place of the first line (from 0), number of lines and 128-bit hash of each window of ``lines``.
 
-    Windows of ``WINDOW`` lines count if two or more of these hold text, shorter
-    ones if they have over ``LONG_WORDS`` words. White space around a line is ignored.
+    Any ``WINDOW`` lines with text in a row are a window, however many blank lines
+    stand between them; fewer are one if they have over ``LONG_WORDS`` words. Two
+    lines with text and a gap before, between or after them are a window of
+    ``WINDOW`` lines too. White space around a line and the length of a gap are ignored.
     """
     trimmed = F.transform(lines, lambda line: F.regexp_replace(line, r"(?U)^\s+|\s+$", ""))
+    placed = F.transform(trimmed, lambda line, i: F.struct(i.alias("place"), line.alias("text"), n_words(line).alias("n_words")))
+
+    def windows(some: Column, width: int, counts: Callable[[list[Column]], Column]) -> Column:
+        def parts(start: Column) -> list[Column]:
+            return [F.get(some, start + i) for i in range(width)]
 
-    def windows(own: Column, sizes: Column, width: int) -> Column:
         def at(start: Column) -> Column:
-            parts = [F.get(own, start + i) for i in range(width)]
+            first, last, texts = parts(start)[0]["place"], parts(start)[-1]["place"], [part["text"] for part in parts(start)]
             return F.struct(
-                start.alias("start"),
-                F.lit(width).alias("n_lines"),
-                F.xxhash64(*parts).alias("hash"),
-                F.xxhash64(F.lit("second"), *parts).alias("hash2"),
+                first.alias("start"),
+                (last - first + 1).alias("n_lines"),
+                F.xxhash64(*texts).alias("hash"),
+                F.xxhash64(F.lit("second"), *texts).alias("hash2"),
             )
 
-        def counts(start: Column) -> Column:
-            words = [F.get(sizes, start + i) for i in range(width)]
-            if width < WINDOW:
-                return sum(words, F.lit(0)) > LONG_WORDS
-            return sum((F.least(n, F.lit(1)) for n in words), F.lit(0)) >= 2
+        starts = F.when(F.size(some) >= width, F.sequence(F.lit(0), F.size(some) - width)).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(starts, lambda start: counts(parts(start))), at)
 
-        some = F.when(F.size(own) >= width, F.sequence(F.lit(0), F.size(own) - width)).otherwise(F.array().cast("array<int>"))
-        return F.transform(F.filter(some, counts), at)
+    def is_long(parts: list[Column]) -> Column:
+        return sum((part["n_words"] for part in parts), F.lit(0)) > LONG_WORDS
 
-    def all_windows(own: Column) -> Column:
-        sizes = F.array(F.transform(own, n_words))
-        return F.flatten(F.transform(sizes, lambda sizes: F.concat(*[windows(own, sizes, n + 1) for n in range(WINDOW)])))
+    def has_gap(parts: list[Column]) -> Column:
+        return sum((F.least(part["n_words"], F.lit(1)) for part in parts), F.lit(0)) == WINDOW - 1
 
-    # Lists of one element bind the trimmed lines and their sizes once for all windows.
-    return F.flatten(F.transform(F.array(trimmed), all_windows))
+    def of_text(own: Column) -> Column:
+        short = [windows(own, n, is_long) for n in range(1, WINDOW)]
+        return F.concat(*short, windows(own, WINDOW, lambda parts: F.lit(True)))
+
+    def all_windows(own: Column) -> Column:
+        filled = F.filter(own, lambda line: line["n_words"] > 0)
+        # Of each gap the first blank line alone.
+        spaced = F.filter(own, lambda line, i: (line["n_words"] > 0) | (i == 0) | (F.get(own, i - 1)["n_words"] > 0))
+        with_gap = F.transform(F.array(spaced), lambda some: windows(some, WINDOW, has_gap))
+        return F.flatten(F.concat(F.transform(F.array(filled), of_text), with_gap))
+
+    # Lists of one element bind their lines once for all windows.
+    return F.flatten(F.transform(F.array(placed), all_windows))
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:

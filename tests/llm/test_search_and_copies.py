@@ -139,14 +139,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def plain_line_dedup(texts):
-    seen, out = set(), []
+    seen, out = {}, []
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
-        for i, n in ((i, n) for i in range(len(lines)) for n in (1, 2, 3) if i + n <= len(lines)):
-            window = tuple(line.strip() for line in lines[i : i + n])
-            if sum(map(bool, window)) >= 2 if n == 3 else len(" ".join(window).split()) > 50:
-                gone |= set(range(i, i + n)) if window in seen else set()
-                seen.add(window)
+        own = [line.strip() for line in lines]
+        filled = [i for i, line in enumerate(own) if line]
+        spaced = [i for i, line in enumerate(own) if line or i == 0 or own[i - 1]]
+        for some, i, n in ((some, i, n) for some in (filled, spaced) for i in range(len(some)) for n in (1, 2, 3) if i + n <= len(some)):
+            places = some[i : i + n]
+            window = tuple(own[place] for place in places)
+            if sum(map(bool, window)) >= 2 if n == 3 else some is filled and len(" ".join(window).split()) > 50:
+                if seen.setdefault(window, (len(out), places[0])) != (len(out), places[0]):
+                    gone |= set(range(places[0], places[-1] + 1))
         out.append((None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
     return out
 
@@ -172,6 +176,12 @@ def test_repeated_lines_match_plain_version(spark):
     assert {line.strip() for r in rows for line in (r.text or "").split("\n")} == lines
 
 
+def test_passages_with_wide_gaps_are_found(spark):
+    texts = ["a\n\n\nb\n\n\nc\n\n\nd", "e\n\n\na\n\n\nb\n\n\n\nc\n \n\nd\nf", "g\na\nb\nc\nd", "h\n\n\na\nb\ni"]
+    rows = sorted(without_repeated_lines(documents(spark, texts)).collect(), key=lambda r: r.doc_id)
+    assert [r.text for r in rows] == [texts[0], "e\n\n\nf", "g", texts[3]]
+
+
 def test_equal_rows_count_as_one_document(spark):
     rows = without_repeated_lines(documents(spark, ["p\nq\nr", "p\nq\nr", "p\nq\nr"], [1, 1, None])).collect()
     assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, "p\nq\nr"), (1, ""), (1, "")]
