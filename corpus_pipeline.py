@@ -15,7 +15,7 @@ from crashlens.llm.phrase_index import without_contaminated
 from crashlens.llm.quality_classifier import keep_good_documents
 from crashlens.llm.repeated_lines import without_repeated_lines
 from crashlens.llm.simhash import without_near_duplicates
-from crashlens.llm.storage import stored
+from crashlens.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

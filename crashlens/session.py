@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast
 # decisions based on measured sizes, partition coalescing and skew-join
@@ -68,3 +68,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, prefix: str = "crashlens") -> str:
     """A new, unique folder path under the shared checkpoint folder (not created)."""
     return os.path.join(checkpoint_root(spark), f"{prefix}-{uuid.uuid4().hex}")
+
+
+def stored(frame: DataFrame, row_group_mb: int | None = None) -> DataFrame:
+    """Writes ``frame`` as Parquet to the shared folder and reads it back.
+
+    The result no longer depends on the plan that made it, so that a lost
+    executor costs the running tasks alone. ``row_group_mb`` bounds what a
+    reader of very wide rows holds at once.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "stored")
+    writer = frame.write
+    if row_group_mb:
+        writer = writer.option("parquet.block.size", row_group_mb << 20)
+    writer.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
