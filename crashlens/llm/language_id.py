@@ -9,6 +9,7 @@ product over its words. Probabilities are learned by expectation maximisation.
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,15 @@ from crashlens.llm.words import LETTERS, split_words, text_slices
 #: Stands before the first letter of a word, as in the vocabulary.
 WORD_START = "▁"
 
-#: Words are cut into parts of so many characters; no piece reaches from one part into the next.
-PART_LENGTH = 32
-
 #: Probability of a character that the vocabulary lacks, in any language.
 UNKNOWN = 1e-7
 
+#: Longest part of a word that is learned from as one; longer ones are cut there.
+LONGEST_LEARNED = 32
+
+#: Numbers in the working arrays of the forward algorithm, about; sets how many words are scored at a time.
+WORKING_SIZE = 1 << 22
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,80 +47,106 @@ def fold_hash(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def characters(words: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 @dataclass
 class Vocabulary:
-    """Pieces of letters, found by the hashes of their characters."""
+    """Pieces of words, found by the hashes of their characters."""
 
     hashes: np.ndarray
     longest: int
 
     @classmethod
     def of(cls, pieces: list[str]) -> Vocabulary:
-        """The distinct ``pieces`` of letters, with or without the mark of a word's start."""
-        pieces = sorted({x for x in pieces if x.removeprefix(WORD_START).isalpha() or x == WORD_START})
-        found = []
-        for length in sorted({len(x) for x in pieces}):
-            found.append(cls.hashed(characters([x for x in pieces if len(x) == length], length)))
-        return cls(np.unique(np.concatenate(found)), max(map(len, pieces)))
-
-    @staticmethod
-    def hashed(table: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(table), np.uint64)
-        for column in table.T:
-            hashes = fold_hash(hashes, column)
-        return hashes
-
-    def spans(self, table: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """For each start and end within words of one length the numbers of the pieces there.
-
-        One beyond the last stands for no piece, two beyond for an unknown character.
-        """
-        length, found = table.shape[1], {}
-        for start in range(length):
-            hashes = np.zeros(len(table), np.uint64)
-            for end in range(start + 1, min(start + self.longest, length) + 1):
-                hashes = fold_hash(hashes, table[:, end - 1])
-                at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                none = len(self.hashes) + (end == start + 1)
-                found[start, end] = np.where(self.hashes[at] == hashes, at, none)
-        return found
-
-
-def characters(words: list[str], length: int) -> np.ndarray:
-    return np.array(words, f"U{length}").view(np.uint32).reshape(-1, length)
-
-
-def word_parts(words: list[str], rows: int = 8192) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Characters of words of one length, and the words' places in ``words``, at most ``rows`` at a time."""
-    parts: dict[int, tuple[list[str], list[int]]] = {}
-    for place, word in enumerate(words):
-        word = WORD_START + word
-        for start in range(0, len(word), PART_LENGTH):
-            part = word[start : start + PART_LENGTH]
-            texts, places = parts.setdefault(len(part), ([], []))
-            texts.append(part)
-            places.append(place)
-    for length, (texts, places) in parts.items():
-        for first in range(0, len(texts), rows):
-            yield characters(texts[first : first + rows], length), np.array(places[first : first + rows])
-
-
-def forward(spans: dict[tuple[int, int], np.ndarray], length: int, probabilities: np.ndarray) -> list[np.ndarray]:
-    """For each place in the words the summed probability of all ways to reach it, by language."""
-    count = len(spans[0, 1])
-    reached = [np.ones((count, probabilities.shape[1])), *(np.zeros((count, probabilities.shape[1])) for _ in range(length))]
-    for (start, end), pieces in sorted(spans.items()):
-        reached[end] += reached[start] * probabilities[pieces]
-    return reached
-
-
-def backward(spans: dict[tuple[int, int], np.ndarray], length: int, probabilities: np.ndarray) -> list[np.ndarray]:
-    """For each place in the words the summed probability of all ways on to the end."""
-    count = len(spans[0, 1])
-    ahead = [*(np.zeros((count, probabilities.shape[1])) for _ in range(length)), np.ones((count, probabilities.shape[1]))]
-    for (start, end), pieces in sorted(spans.items(), reverse=True):
-        ahead[start] += probabilities[pieces] * ahead[end]
-    return ahead
+        """The distinct ``pieces`` of letters and their marks, with or without the sign of a word's start."""
+        kept = {x for x in pieces if x == WORD_START or regex.fullmatch(r"[\p{L}\p{M}]+", x.removeprefix(WORD_START))}
+        found = [np.zeros(0, np.uint64)]
+        for length in sorted({len(x) for x in kept}):
+            hashes = np.zeros(1, np.uint64)
+            for column in characters([x for x in kept if len(x) == length]).reshape(-1, length).T:
+                hashes = fold_hash(hashes, column)
+            found.append(hashes)
+        return cls(np.unique(np.concatenate(found)), max(map(len, kept), default=1))
+
+
+@dataclass
+class Lattice:
+    """All ways to cut some words into pieces.
+
+    ``pieces[n - 1, i]`` is the piece of ``n`` characters that begins at the ``i``-th of all
+    words' characters. One beyond the last piece stands for none, two beyond for an
+    unknown character. No piece reaches across the borders of the parts, so that
+    a word's ways are those of its parts, multiplied.
+    """
+
+    pieces: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, words: list[str]) -> Lattice:
+        # A piece has the sign of a word's start only at its own start: none reaches into the next word.
+        signs = characters([WORD_START + word.replace(WORD_START, " ") for word in words])
+        count, none = len(signs), len(vocabulary.hashes)
+        pieces = np.full((vocabulary.longest, count), none, np.int32)
+        hashes, inside = np.zeros(count, np.uint64), np.zeros(count + 1, np.int64)
+        for length in range(1, min(vocabulary.longest, count) + 1):
+            hashes = fold_hash(hashes[: count - length + 1], signs[length - 1 :])
+            at = np.minimum(np.searchsorted(vocabulary.hashes, hashes), max(none - 1, 0))
+            known = np.flatnonzero(vocabulary.hashes[at] == hashes) if none else np.zeros(0, np.int64)
+            pieces[length - 1, known] = at[known]
+            if length > 1:
+                # Nothing is cut between the first and the last character of a piece.
+                np.add.at(inside, known + 1, 1)
+                np.add.at(inside, known + length, -1)
+        pieces[0, pieces[0] == none] = none + 1
+        starts = np.flatnonzero(np.cumsum(inside[:count]) == 0)
+        lengths = np.array([len(word) + 1 for word in words], np.int64)
+        owners = np.searchsorted(np.cumsum(lengths), starts, side="right")
+        return cls(pieces, starts, np.diff(starts, append=count), owners)
+
+    def by_size(self, rows: int, longest: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Starts, sizes and words of the parts, the largest first, ``rows`` at a time; none larger than ``longest``."""
+        starts, sizes, words = self.starts, self.sizes, self.words
+        if longest and len(sizes) and sizes.max() > longest:
+            counts = -(-sizes // longest)
+            within = longest * (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
+            starts, words = np.repeat(starts, counts) + within, np.repeat(words, counts)
+            sizes = np.minimum(np.repeat(sizes, counts) - within, longest)
+        order = np.argsort(-sizes, kind="stable")
+        for first in range(0, len(order), rows):
+            part = order[first : first + rows]
+            yield starts[part], sizes[part], words[part]
+
+
+def log_likelihoods(lattice: Lattice, n_words: int, probabilities: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's probability in each language, over all ways to cut it."""
+    longest, languages = len(lattice.pieces), probabilities.shape[1]
+    none, table = len(probabilities), with_extras(probabilities)
+    out = np.zeros((n_words, languages))
+    for starts, sizes, words in lattice.by_size(max(1, WORKING_SIZE // (longest * languages))):
+        logs, reached = np.zeros((len(starts), languages)), deque([np.ones((len(starts), languages))], longest)
+        for place in range(1, sizes[0] + 1):
+            # The larger parts come first, so that those still going on are the first ones.
+            count = np.searchsorted(-sizes, -place, side="right")
+            total = np.zeros((count, languages))
+            for length in range(1, len(reached) + 1):
+                pieces = lattice.pieces[length - 1, starts[:count] + place - length]
+                use = np.flatnonzero(pieces != none)
+                total[use] += reached[-length][use] * table[pieces[use]]
+            reached.append(total)
+            if place % 16 == 0:
+                # Very long parts would come to nothing otherwise.
+                scale = total.max(axis=1, keepdims=True)
+                logs[:count] += np.log(scale)
+                reached = deque([x[:count] / scale for x in reached], longest)
+            ended = np.flatnonzero(sizes[:count] == place)
+            logs[ended] += np.log(reached[-1][ended])
+        np.add.at(out, words, logs)
+    return out
 
 
 def with_extras(probabilities: np.ndarray) -> np.ndarray:
@@ -123,19 +154,39 @@ def with_extras(probabilities: np.ndarray) -> np.ndarray:
     return np.vstack([probabilities, np.zeros(probabilities.shape[1]), np.full(probabilities.shape[1], UNKNOWN)])
 
 
+def expected_uses(lattice: Lattice, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """How often each piece is used in the counted words, each way to cut a word weighed by its probability."""
+    longest, uses = len(lattice.pieces), np.zeros(len(table))
+    for starts, sizes, words in lattice.by_size(1 << 16, LONGEST_LEARNED):
+        most = int(sizes[0])
+        going = [int(np.searchsorted(-sizes, -place, side="right")) for place in range(most + 1)]
+
+        def piece(place: int, length: int) -> np.ndarray:
+            return lattice.pieces[length - 1, starts[: going[place]] + place - length]
+
+        before = [np.ones(len(starts))]
+        for place in range(1, most + 1):
+            lengths = range(1, min(longest, place) + 1)
+            before.append(sum(before[place - n][: going[place]] * table[piece(place, n)] for n in lengths))
+        after = [np.where(sizes[:count] == place, 1.0, 0.0) for place, count in enumerate(going)]
+        for place in range(most, 0, -1):
+            for n in range(1, min(longest, place) + 1):
+                after[place - n][: going[place]] += table[piece(place, n)] * after[place]
+        weight = counts[words] / after[0]
+        for place in range(1, most + 1):
+            for n in range(1, min(longest, place) + 1):
+                own, count = piece(place, n), going[place]
+                uses += np.bincount(own, before[place - n][:count] * table[own] * after[place] * weight[:count], len(uses))
+    return uses
+
+
 def learn_pieces(vocabulary: Vocabulary, words: list[str], counts: np.ndarray, rounds: int = 4, smoothing: float = 0.1) -> np.ndarray:
     """Probabilities of the vocabulary's pieces that make the counted ``words`` likely."""
-    size = len(vocabulary.hashes)
+    size, lattice = len(vocabulary.hashes), Lattice.of(vocabulary, words)
     probabilities = np.full((size, 1), 1 / size)
-    groups = [(vocabulary.spans(table), table.shape[1], counts[places]) for table, places in word_parts(words)]
     for _ in range(rounds):
-        used, table = np.full(size + 2, smoothing), with_extras(probabilities)
-        for spans, length, times in groups:
-            before, after = forward(spans, length, table), backward(spans, length, table)
-            weight = times[:, None] / before[-1]
-            for (start, end), pieces in spans.items():
-                used += np.bincount(pieces, (before[start] * table[pieces] * after[end] * weight)[:, 0], size + 2)
-        probabilities = (used[:size] / used[:size].sum())[:, None]
+        used = smoothing + expected_uses(lattice, counts, with_extras(probabilities)[:, 0])[:size]
+        probabilities = (used / used.sum())[:, None]
     return probabilities[:, 0]
 
 
@@ -143,10 +194,8 @@ def text_likelihoods(vocabulary: Vocabulary, probabilities: np.ndarray, texts: p
     """The logarithm of each text's likelihood in each language."""
     words, owners = split_words(pc.utf8_lower(texts), LETTERS)
     coded = words.dictionary_encode()
-    likelihoods = np.zeros((len(coded.dictionary), probabilities.shape[1]))
-    table = with_extras(probabilities)
-    for part, places in word_parts(coded.dictionary.to_pylist()):
-        np.add.at(likelihoods, places, np.log(forward(vocabulary.spans(part), part.shape[1], table)[-1]))
+    lattice = Lattice.of(vocabulary, coded.dictionary.to_pylist())
+    likelihoods = log_likelihoods(lattice, len(coded.dictionary), probabilities)
     codes = coded.indices.to_numpy(zero_copy_only=False)
     return np.column_stack([np.bincount(owners, column[codes], len(texts)) for column in likelihoods.T])
 
@@ -162,19 +211,17 @@ def read_pieces(spark: SparkSession, path: str) -> list[str]:
     return [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
 
 
-def fit_languages(
-    documents: DataFrame, vocabulary: Vocabulary, documents_a_language: int = 500, max_languages: int = 200
-) -> tuple[list[str], np.ndarray]:
-    """Languages and the probabilities of pieces in each, from ``text`` and ``lang``.
+def fit_languages(documents: DataFrame, vocabulary: Vocabulary, documents_a_language: int = 500) -> tuple[list[str], np.ndarray]:
+    """Every language in ``lang`` and the probabilities of pieces in each, from ``text``.
 
-    About ``documents_a_language`` documents are learned from in each of the
-    ``max_languages`` most frequent languages, chosen by a hash of their texts.
-    Rows without a language or text are ignored.
+    About ``documents_a_language`` documents are learned from in each language, chosen
+    by a hash of ``doc_id``; all of them where there are fewer. Rows without id, language or
+    text are ignored. The result has one number for each language and piece.
     """
-    known = documents.where("lang is not null and text is not null")
-    totals = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(float(documents_a_language << 30)) / F.col("count")
-    sample = known.join(F.broadcast(totals), "lang").where(share).select("lang", "text")
+    known = documents.where("lang is not null and doc_id is not null")
+    totals = known.groupBy("lang").count()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(float(documents_a_language << 30)) / F.col("count")
+    sample = known.join(totals, "lang").where(share).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 8 << 20):
@@ -189,7 +236,7 @@ def fit_languages(
     counts = sample.mapInArrow(counted, "lang string, word string, count long").groupBy("lang", "word").agg(F.sum("count").alias("count"))
     # A group holds the distinct words of about documents_a_language documents.
     rows = counts.groupBy("lang").applyInPandas(learned, "lang string, probabilities array<double>").orderBy("lang").toArrow()
-    table = np.array(rows.column("probabilities").to_pylist(), float).reshape(-1, len(vocabulary.hashes))
+    table = rows.column("probabilities").combine_chunks().flatten().to_numpy().reshape(-1, len(vocabulary.hashes))
     return rows.column("lang").to_pylist(), table.T
 
 
@@ -207,7 +254,7 @@ def identify(documents: DataFrame, vocabulary: Vocabulary, languages: list[str],
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, names, probabilities = model.value
-        for batch in text_slices(batches, "text", 16 << 20):
+        for batch in text_slices(batches, "text", 8 << 20):
             texts = pc.fill_null(batch.column("text"), "")
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if len(names) > 1:

@@ -10,9 +10,11 @@ likelihood from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,15 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RAW = {name: re.compile(f"</{name}[^>]*>", re.I) for name in "iframe script style textarea title xmp".split()}
 #: Other elements whose text isn't part of a page's text.
 HIDDEN = set("button canvas datalist noscript object option select svg template".split())
-#: Comments and tags, those with an odd quote and an unfinished one at the end included.
+#: Comments and tags, an unfinished one at the end included. A quote opens a value right after ``=`` only.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[a-z/!?][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
 #: An attribute that names an element or marks it in labelled pages.
 ATTRIBUTE = re.compile(r"""(?<![^\s"'])(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements that end when one of the listed begins, unless the third kind lies between.
+#: Elements that end when one of the listed begins, unless one of the third kind lies between. A paragraph ends at any block.
 ENDED_BY = [
-    ({"p"}, BLOCKS, BLOCKS - {"p"}),
     ({"li"}, {"li"}, {"ul", "ol", "menu"}),
     ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
     ({"td", "th"}, {"td", "th", "tr", "tbody", "tfoot"}, {"table"}),
@@ -64,22 +65,34 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+class OpenElement(NamedTuple):
+    """An element whose end is still to come; the flags take in the elements around it up to the next block."""
+
+    tag: str
+    node: int
+    hidden: bool = False
+    linked: bool = False
+
+
 class PageReader:
-    """Builds a ``Page``; missing and surplus end tags are tolerated."""
+    """Builds a ``Page``; missing and surplus end tags are tolerated.
+
+    The places of the open elements are kept by tag, so that the time a page takes
+    grows with its length however deep its elements lie.
+    """
 
     def __init__(self) -> None:
         self.page = Page()
-        self.open: list[tuple[str, int]] = []
+        self.open = [OpenElement("body", 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks = [0]
         self.pieces: list[str] = []
         self.linked = 0
 
-    def element(self) -> int:
-        return self.open[-1][1] if self.open else 0
-
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            node = self.element()
+            node = self.open[-1].node
             self.page.blocks.append((node, text))
             features = self.page.features[node]
             features.add(f"length {min(len(text) // 40, 4)}")
@@ -89,61 +102,62 @@ class PageReader:
                 features.add("links")
         self.pieces, self.linked = [], 0
 
+    def last(self, tags: set[str]) -> int:
+        """The place of the innermost open element of ``tags``, 0 if there is none."""
+        return max(self.places[tag][-1] if self.places[tag] else 0 for tag in tags)
+
     def cut(self, place: int) -> None:
         """Ends the open elements from ``place`` on."""
-        if any(tag in BLOCKS for tag, _ in self.open[place:]):
+        if self.blocks[-1] >= place:
             self.end_block()
-        del self.open[place:]
+        while len(self.open) > place:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            if self.blocks[-1] == len(self.open):
+                self.blocks.pop()
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag in BLOCKS and self.open[self.blocks[-1]].tag == "p":
+            self.cut(self.blocks[-1])
         for ended, by, between in ENDED_BY:
-            if tag in by:
-                for place in range(len(self.open) - 1, -1, -1):
-                    if self.open[place][0] in ended:
-                        self.cut(place)
-                        break
-                    if self.open[place][0] in between:
-                        break
+            if tag in by and self.last(ended) > self.last(between):
+                self.cut(self.last(ended))
         if tag in VOID:
             self.pieces.append(" ")
             return
         if tag in ("html", "head", "body"):
             self.page.labels[0] |= "data-main=1" in attributes
             return
-        node = self.element()
-        if tag in BLOCKS:
-            self.end_block()
-            page, label = self.page, self.page.labels[node]
-            features = {"any", f"tag {tag}", f"{page.tags[node]} > {tag}"}
-            for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
-                value = "".join(values).lower()
-                if name.lower() == "data-main":
-                    label = int(value == "1")
-                else:
-                    features.update(f"name {x}" for x in re.findall("[a-z]+", value))
-            page.parents.append(node)
-            page.tags.append(tag)
-            page.levels.append(page.levels[node] + 1)
-            page.features.append(features)
-            page.labels.append(label)
-            node = len(page.parents) - 1
-        self.open.append((tag, node))
+        around = self.open[-1]
+        self.places[tag].append(len(self.open))
+        if tag not in BLOCKS:
+            self.open.append(OpenElement(tag, around.node, around.hidden or tag in HIDDEN, around.linked or tag == "a"))
+            return
+        self.end_block()
+        page, label = self.page, self.page.labels[around.node]
+        features = {"any", f"tag {tag}", f"{page.tags[around.node]} > {tag}"}
+        for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+            value = "".join(values).lower()
+            if name.lower() == "data-main":
+                label = int(value == "1")
+            else:
+                features.update(f"name {x}" for x in re.findall("[a-z]+", value))
+        page.parents.append(around.node)
+        page.tags.append(tag)
+        page.levels.append(page.levels[around.node] + 1)
+        page.features.append(features)
+        page.labels.append(label)
+        self.blocks.append(len(self.open))
+        self.open.append(OpenElement(tag, len(page.parents) - 1))
 
     def end(self, tag: str) -> None:
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                self.cut(place)
-                return
+        if self.places[tag]:
+            self.cut(self.places[tag][-1])
 
     def text(self, text: str) -> None:
-        inline = set()
-        for tag, _ in reversed(self.open):
-            if tag in BLOCKS:
-                break
-            inline.add(tag)
-        if not inline & HIDDEN:
+        if not self.open[-1].hidden:
             self.pieces.append(unescape(text) if "&" in text else text)
-            self.linked += len(text) if "a" in inline else 0
+            self.linked += len(text) if self.open[-1].linked else 0
 
 
 def read_page(html: str | None) -> Page:
@@ -160,7 +174,7 @@ def read_page(html: str | None) -> Page:
         elif name:
             reader.start(name, found["rest"])
     reader.text(html[at:])
-    reader.cut(0)
+    reader.cut(1)
     reader.end_block()
     return reader.page
 

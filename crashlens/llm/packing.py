@@ -22,48 +22,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.llm.phrase_index import expand
 from crashlens.llm.words import text_slices
 
 #: How text is split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces of text whose tokens a process remembers: how many, and up to how many characters.
+MOST_KEPT = 500_000
+LONGEST_KEPT = 64
 
-class TokenCounts(dict):
-    """Number of tokens of each piece of text met so far."""
+
+class Tokenizer(dict):
+    """The tokens of each piece of text met so far, as bytes of 32-bit numbers."""
 
     def __init__(self, ranks: bytes) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
-    def __missing__(self, piece: str) -> int:
-        if len(self) >= 2_000_000:
-            self.clear()
-        count = self[piece] = len(self.encoding.encode_ordinary(piece))
-        return count
+    def __missing__(self, piece: str) -> bytes:
+        tokens = np.array(self.encoding.encode_ordinary(piece), np.int32).tobytes()
+        if len(piece) <= LONGEST_KEPT:
+            if len(self) >= MOST_KEPT:
+                self.clear()
+            self[piece] = tokens
+        return tokens
 
-    def of(self, texts: pa.Array) -> np.ndarray:
-        """Number of tokens of each text; a null text has none.
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The tokens of each text; a null text has none.
 
         A token never reaches across the start of a single space, so that each
-        distinct word with its space is encoded once.
+        distinct word with its space is encoded once. Texts with wider gaps are
+        encoded whole.
         """
         texts = pc.fill_null(texts, "")
-        lists = pc.split_pattern(texts, " ")
-        words = lists.flatten().dictionary_encode()
-        sizes = np.fromiter((self[" " + word] for word in words.dictionary.to_pylist()), np.int64, len(words.dictionary))
-        totals = np.bincount(pc.list_parent_indices(lists), sizes[words.indices], len(texts)).astype(np.int64)
-        for i, first in enumerate(pc.list_element(lists, 0).to_pylist()):
-            totals[i] += self[first] - self[" " + first]
-        for i in np.flatnonzero(pc.match_substring(texts, "  ")):
-            totals[i] = len(self.encoding.encode_ordinary(texts[int(i)].as_py()))
-        return totals
+        wide = pc.match_substring(texts, "  ")
+        lists = pc.split_pattern(pc.if_else(wide, "", texts), " ")
+        words, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
+        first = pa.array(np.diff(owners, prepend=-1) != 0)
+        pieces = pa.chunked_array([pc.if_else(first, words, pc.binary_join_element_wise("", words, " ")), texts.filter(wide)])
+        coded = pieces.combine_chunks().dictionary_encode()
+        found = [self[piece] for piece in coded.dictionary.to_pylist()]
+        sizes = np.array([len(tokens) // 4 for tokens in found], np.int64)
+        owners = np.concatenate([owners, np.flatnonzero(wide)])
+        codes = coded.indices.to_numpy(zero_copy_only=False)[np.argsort(owners, kind="stable")]
+        places, _ = expand((np.cumsum(sizes) - sizes)[codes], sizes[codes])
+        totals = np.bincount(np.sort(owners), sizes[codes], len(texts)).astype(np.int64)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(totals)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), np.int32)[places]))
 
 
 @lru_cache(maxsize=1)
-def token_counts(ranks: bytes) -> TokenCounts:
-    """The counts of this process, kept from task to task."""
-    return TokenCounts(ranks)
+def tokenizer(ranks: bytes) -> Tokenizer:
+    """The tokenizer of this process, kept from task to task."""
+    return Tokenizer(ranks)
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -74,20 +87,19 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def with_token_counts(documents: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
-    """``documents`` without their text, with its number of tokens as ``n_tokens``."""
+def with_tokens(documents: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """``documents`` with the tokens of their text, as ``tokens``, in its place."""
     spark = documents.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
     others = [name for name in documents.columns if name != text_col]
-    schema = T.StructType([documents.schema[name] for name in others] + [T.StructField("n_tokens", T.LongType())])
+    schema = T.StructType([documents.schema[name] for name in others] + [T.StructField("tokens", T.ArrayType(T.IntegerType()))])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = token_counts(ranks.value)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = tokenizer(ranks.value).encode
         for batch in text_slices(batches, text_col, 8 << 20):
-            sizes = pa.array(counts.of(batch.column(text_col)))
-            yield pa.RecordBatch.from_arrays([*[batch.column(x) for x in others], sizes], schema.names)
+            yield pa.RecordBatch.from_arrays([*[batch.column(x) for x in others], encode(batch.column(text_col))], schema.names)
 
-    return documents.mapInArrow(counted, schema)
+    return documents.mapInArrow(encoded, schema)
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[int]:
@@ -134,6 +146,7 @@ def pack(
     source_col: str = "source",
     cluster_col: str = "cluster",
     size_col: str = "n_tokens",
+    tokens_col: str | None = None,
 ) -> DataFrame:
     """Sequences of at most ``capacity`` tokens that hold all of ``documents``.
 
@@ -142,13 +155,21 @@ def pack(
     that lies here. A longer document is cut into full sequences and a rest, which
     is packed like any other. Documents without tokens are listed in a sequence
     too. A null source or cluster is in conflict with none. ``block_rows``
-    documents are packed together at a time.
+    documents are packed together at a time; of equal sizes, the one that comes first
+    in its block goes first.
+
+    With ``tokens_col``, a list of tokens for each document, their number is the
+    document's size, and each sequence has its own ``tokens``: those of its parts, in
+    the order of ``doc_ids``.
     """
+    tokens = F.coalesce(tokens_col, F.array()) if tokens_col else F.array()
+    size = F.size(tokens) if tokens_col else F.coalesce(size_col, F.lit(0))
     rows = documents.select(
         "doc_id",
         F.col(source_col).alias("source"),
         F.col(cluster_col).alias("cluster"),
-        F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size"),
+        size.cast("long").alias("size"),
+        tokens.cast("array<int>").alias("tokens"),
     )
     numbers = T.ArrayType(T.LongType())
     schema = T.StructType(
@@ -158,6 +179,7 @@ def pack(
             T.StructField("doc_ids", T.ArrayType(documents.schema["doc_id"].dataType)),
             T.StructField("starts", numbers),
             T.StructField("sizes", numbers),
+            *([T.StructField("tokens", T.ArrayType(T.IntegerType()))] if tokens_col else []),
         ]
     )
 
@@ -183,24 +205,29 @@ def pack(
                 ids = pa.array([f"{partition}-{n_bins + i}" for i in range(len(bounds) - 1)], pa.string())
                 total = np.bincount(bins, sizes, len(bounds) - 1).astype(np.int64)
                 n_bins += len(bounds) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(total), *[pa.ListArray.from_arrays(offsets, x) for x in lists]], schema.names
-                )
+                columns = [ids, pa.array(total), *[pa.ListArray.from_arrays(offsets, x) for x in lists]]
+                if tokens_col:
+                    places, _ = expand((np.cumsum(size) - size)[doc[order]] + starts[order], sizes[order])
+                    inside = pa.array(np.concatenate([[0], np.cumsum(total)]), pa.int32())
+                    columns.append(pa.ListArray.from_arrays(inside, block.column("tokens").flatten().take(pa.array(places))))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     # Dealt out in turn: each task gets a mixture, however many documents one source or one cluster has.
     n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_tasks).mapInArrow(packed, schema)
 
 
-def pack_texts(documents: DataFrame, ranks_path: str | None = None, capacity: int = 2048) -> DataFrame:
-    """``pack`` of documents by the tokens of their texts; exact copies are a cluster.
+def pack_texts(documents: DataFrame, ranks_path: str | None = None, capacity: int = 2048, cluster_col: str | None = None) -> DataFrame:
+    """``pack`` of documents by the tokens of their texts, with the ``tokens`` of each sequence.
 
-    ``ranks_path`` is a file of byte pair ranks, by default that for many
+    ``cluster_col`` tells which documents are near copies; without it, exact copies
+    are a cluster. ``ranks_path`` is a file of byte pair ranks, by default that for many
     languages in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    rows = documents.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
-    return pack(with_token_counts(rows, ranks_path), capacity)
+    cluster = F.col(cluster_col) if cluster_col else F.xxhash64("text")
+    rows = documents.select("doc_id", "source", cluster.alias("cluster"), "text")
+    return pack(with_tokens(rows, ranks_path), capacity, tokens_col="tokens")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.storage import stored
-
-#: Turns of a pair in one row at most; longer conversations go on in further rows.
-TURNS_PER_ROW = 256
+from crashlens.session import stored
 
 
 def render(role: Column, text: Column) -> Column:
@@ -24,7 +21,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     ``prompt``. ``chosen`` and ``rejected`` list the rendered turns from there on,
     each with ``trained``: only turns of the assistant count for the loss.
 
-    A pair has one row, ``block`` 0, and a further one for each 256 turns begun.
+    Each pair is one training example and one row, however many turns it has.
     Repeated rows count once; different turns of one number are ordered by role
     and text. Conversations that are alike have a prompt alone, one that lacks its
     counterpart a completion alone. Rows without ``pair_id`` or ``turn`` belong to
@@ -38,7 +35,6 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     # Stored, so that the join deals out both sides anew and can split a very long conversation.
     turns = turns.join(stored(forks), "pair_id").select(
         "pair_id",
-        F.floor(F.col("turn") / TURNS_PER_ROW).alias("block"),
         F.struct(
             "turn",
             "role",
@@ -48,7 +44,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
             "rejected",
         ).alias("part"),
     )
-    parts = turns.groupBy("pair_id", "block").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    parts = turns.groupBy("pair_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
 
     def completion(side: str) -> Column:
         own = F.filter("parts", lambda part: ~part["shared"] & part[side])
@@ -57,4 +53,4 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         ).alias(side)
 
     prompt = F.transform(F.filter("parts", lambda part: part["shared"]), lambda part: part["text"])
-    return parts.select("pair_id", "block", F.array_join(prompt, "").alias("prompt"), completion("chosen"), completion("rejected"))
+    return parts.select("pair_id", F.array_join(prompt, "").alias("prompt"), completion("chosen"), completion("rejected"))

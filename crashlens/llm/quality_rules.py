@@ -9,6 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Languages that ``STOP_WORDS`` covers.
+STOP_WORD_LANGUAGES = ["en", "fr", "de", "es"]
+
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = [
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "on", "with", "as", "be", "by", "this", "are",
@@ -30,6 +33,7 @@ class Rule(NamedTuple):
 
 
 #: Ratios are to the number of words, but for ``mean_word_length`` (characters) and ``dup_line_ratio`` (to lines with a word).
+#: ``stop_word_ratio`` is null, and breaks no rule, for texts in other languages than those of the stop words.
 RULES = [
     Rule("mean_word_length", 2, 15),
     Rule("symbol_ratio", most=0.3),
@@ -91,6 +95,7 @@ def measures(text: Column) -> Column:
         return F.struct(
             F.size(own).cast("long").alias("n_words"),
             F.length(F.array_join(own, "")).cast("long").alias("word_chars"),
+            F.octet_length(F.array_join(own, "")).alias("word_bytes"),
             F.size(stop).cast("long").alias("n_stop_words"),
             repeated_words(own).cast("long").alias("n_repeat_words"),
         )
@@ -122,16 +127,22 @@ def judge(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     over half the words repeat (see ``repeated_words``); they are never kept. The
     others are kept if they break none of ``rules``; ``failed_rules`` lists the
     broken ones. Null and blank texts have no words. One row for each document.
+
+    Stop words are asked for where ``lang``, if there is such a column, names one of
+    ``STOP_WORD_LANGUAGES``. Where it is missing or null they are asked for in the Latin
+    script, whose letters take up little more than a byte each.
     """
-    measured = documents.select("doc_id", measures(F.col("text")).alias("m")).select(
-        "doc_id", "m.words.*", "m.lines.*", "m.n_symbols"
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    measured = documents.select("doc_id", lang.alias("lang"), measures(F.col("text")).alias("m")).select(
+        "doc_id", "lang", "m.words.*", "m.lines.*", "m.n_symbols"
     )
+    covered = F.coalesce(F.col("lang").isin(STOP_WORD_LANGUAGES), F.col("word_bytes") < 1.5 * F.col("word_chars"))
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     ratios = measured.select(
         "*",
         (F.col("word_chars") / words).alias("mean_word_length"),
         (F.col("n_symbols") / words).alias("symbol_ratio"),
-        (F.col("n_stop_words") / words).alias("stop_word_ratio"),
+        F.when(covered, F.col("n_stop_words") / words).alias("stop_word_ratio"),
         (F.col("n_dup_lines") / lines).alias("dup_line_ratio"),
         F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words").alias("base_failed"),
     )

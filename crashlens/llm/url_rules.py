@@ -12,15 +12,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.storage import stored
+from crashlens.session import stored
 
 #: Rules of ``judged_pages``: prefix and verdict.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-#: Bits of the filter for each rule, bits that a rule sets in its block of 64, and the largest filter sent to all executors.
+#: Bits of the filter for each rule, and bits that a rule sets in its block of 64.
 BITS_PER_RULE = 16
 BITS_SET = 5
-MAX_BROADCAST_BYTES = 8 << 20
+
+#: The filter goes to all executors. From 4 million rules on it grows no further and lets more prefixes pass instead.
+MAX_BLOCKS = 1 << 20
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -61,12 +63,10 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where("rule is not null and instr(rule, '/') > 0").groupBy("rule").agg(F.max("verdict").alias("verdict"))
     path_length = F.length("rule") - F.instr("rule", "/") + 1
     listed = rules.agg(F.count("*"), F.collect_set(path_length)).first()
-    n_blocks = max(1, -(-listed[0] * BITS_PER_RULE // 64))
+    n_blocks = min(max(1, -(-listed[0] * BITS_PER_RULE // 64)), MAX_BLOCKS)
     blocks = rules.groupBy(block_of(F.col("rule"), n_blocks)).agg(F.bit_or(bits_of(F.col("rule"))).alias("filter"))
-    if n_blocks * 16 <= MAX_BROADCAST_BYTES:
-        blocks = F.broadcast(blocks)
     tried = urls.distinct().withColumn("rule", F.explode(prefixes(F.col("host"), F.col("path"), sorted(listed[1]) or [0])))
-    possible = tried.select("*", block_of(F.col("rule"), n_blocks), bits_of(F.col("rule"))).join(blocks, "block")
+    possible = tried.select("*", block_of(F.col("rule"), n_blocks), bits_of(F.col("rule"))).join(F.broadcast(blocks), "block")
     possible = possible.where(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits")).select("host", "path", "rule")
     domain = F.instr("rule", "/") - 1
     rank = F.struct(-F.length("rule"), -domain, F.col("rule"), F.col("verdict"))

@@ -24,10 +24,12 @@ def split_words(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
     ``table`` maps every byte of the UTF-8 text; what it maps to white space
     separates words. Null and blank texts have no words.
     """
-    texts = pc.fill_null(texts.cast(pa.string()), "")
-    validity, offsets, data = texts.buffers()
-    mapped = pa.py_buffer(bytes(data or b"").translate(table))
-    texts = pa.Array.from_buffers(pa.string(), len(texts), [validity, offsets, mapped], offset=texts.offset)
+    texts, count = pc.fill_null(texts.cast(pa.string()), ""), len(texts)
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: count + 1] if count else np.zeros(1, np.int32)
+    # A slice of a batch shares the batch's bytes; only its own are copied.
+    own = (data or pa.py_buffer(b""))[int(offsets[0]) : int(offsets[-1])].to_pybytes()
+    texts = pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(own.translate(table))])
     lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     words, owners = lists.flatten(), pc.list_parent_indices(lists)
     some = pc.not_equal(words, "")

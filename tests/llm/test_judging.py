@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+import time
 from collections import Counter
+from fractions import Fraction
+from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +17,7 @@ import pytest
 
 from crashlens.llm import boosted_trees
 from crashlens.llm.labelled_pages import labelled_pages
-from crashlens.llm.language_id import Vocabulary, fit_languages, identify, text_likelihoods
+from crashlens.llm.language_id import UNKNOWN, Vocabulary, fit_languages, identify, learn_pieces, text_likelihoods
 from crashlens.llm.main_text import extract_main_text, fit, main_texts
 from crashlens.llm.quality_classifier import fit_quality, keep_good_documents, score_quality, text_statistics
 from crashlens.llm.quality_rules import Rule, judge
@@ -49,6 +53,46 @@ def test_a_rule_has_two_bounds(spark):
     assert failed == {1: ["mean_word_length"], 2: [], 3: ["mean_word_length"]}
 
 
+def test_stop_words_are_asked_for_in_their_languages(spark):
+    """Sentences made up for the test, long enough for the other rules."""
+    russian = "Утром мы пошли на рынок и купили свежий хлеб молоко сыр яблоки потом долго гуляли вдоль тихой реки "
+    greek = "Το πρωί πήγαμε στην αγορά και αγοράσαμε φρέσκο ψωμί γάλα τυρί μήλα μετά περπατήσαμε δίπλα στο ποτάμι "
+    finnish = "Aamulla menimme torille ostamaan tuoretta leipää maitoa juustoa omenoita sitten kävelimme joen rannalla "
+    english, bare = "In the morning we went to market for fresh bread milk cheese apples then walked along ", "bread milk cheese apples river walk "
+
+    def long(text):
+        return " ".join(f"{text}{'abcdefgh'[i]}" for i in range(8))
+
+    rows = [(russian, None), (russian, "ru"), (greek, None), (finnish, "fi"), (english, "en"), (english, None), (bare * 2, "en"), (bare * 2, None)]
+    frame = spark.createDataFrame([(i, long(" ".join(reversed(t.split())) + " "), lang) for i, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    failed = {r.doc_id: r.failed_rules for r in judge(frame).collect()}
+    assert failed == {i: ["stop_word_ratio"] if i > 5 else [] for i in range(len(rows))}
+    assert [r.failed_rules for r in judge(frame.drop("lang").where("doc_id in (0, 7)")).orderBy("doc_id").collect()] == [[], ["stop_word_ratio"]]
+
+
+def plain_verdict(url, rules):
+    """The longest rule whose domain holds the host and whose path begins the url's, tried one by one."""
+    host, _, rest = (url.split("://", 1)[1] if "://" in url else "").partition("/")
+    host, path = host.lower(), "/" + rest.partition("?")[0].partition("#")[0] if rest or url.endswith("/") else ""
+    fitting = []
+    for rule, verdict in rules:
+        domain, _, start = rule.partition("/")
+        if (host == domain or host.endswith("." + domain)) and path.startswith("/" + start):
+            fitting.append((len(rule), len(domain), rule, verdict))
+    return max(fitting, key=lambda x: (x[0], x[1]))[2:] if fitting else (None, "allow")
+
+
+def test_url_rules_match_a_plain_search(spark):
+    rng = random.Random(16)
+    hosts = ["a.org", "b.a.org", "B.ba.org", "org", "x.net", "a.x.net"]
+    urls = [f"http://{rng.choice(hosts)}/{'/'.join(rng.choices(['p', 'pq', 'q'], k=rng.randint(0, 3)))}" for _ in range(200)]
+    rules = {f"{rng.choice(hosts).lower()}/{'/'.join(rng.choices(['p', 'pq'], k=rng.randint(0, 2)))}": rng.choice(["allow", "block"]) for _ in range(12)}
+    rows = judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    ).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in rows} == {i: plain_verdict(url, rules.items()) for i, url in enumerate(urls)}
+
+
 def test_url_rules(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("a.org/x", "block"), ("org/xy/", "allow"), (None, "block")]
     want = {
@@ -74,11 +118,14 @@ def test_url_rules(spark):
     assert {(r.host, r.path) for r in rows if r.page_id == 0} == {("example.net", "/en/1")}
 
 
-def test_filter_passes_every_listed_rule(spark):
+def test_filter_passes_every_listed_rule(spark, monkeypatch):
     rules = spark.range(3000).selectExpr("concat('h', id, '.com/p/') as rule", "'block' as verdict")
     pages = spark.range(6000).selectExpr("id as page_id", "concat('http://h', id, '.com/p/q') as url")
     counts = judge_urls(pages, rules).groupBy("verdict").count().collect()
     assert {r.verdict: r["count"] for r in counts} == {"block": 3000, "allow": 3000}
+    # A filter that is too small for its rules lets more pass to the join and changes nothing.
+    monkeypatch.setattr("crashlens.llm.url_rules.MAX_BLOCKS", 2)
+    assert judge_urls(pages, rules).where("verdict = 'block'").count() == 3000
 
 
 def test_trees_learn_an_interaction():
@@ -135,6 +182,59 @@ def test_likelihood_sums_all_segmentations():
     assert text_likelihoods(vocabulary, probabilities, pa.array(texts))[:, 0] == pytest.approx(want)
 
 
+def test_words_of_any_length_are_cut_in_all_ways():
+    rng = random.Random(14)
+    chances = {"▁": 0.1, "a": 0.15, "b": 0.05, "ab": 0.3, "ba": 0.1, "aab": 0.2, "कि": 0.05, "ि": 0.01, "▁क": 0.04}
+    vocabulary = Vocabulary.of([*chances, "a1", "!"])
+    assert len(vocabulary.hashes) == len(chances)
+    order = [int(np.searchsorted(vocabulary.hashes, Vocabulary.of([piece]).hashes[0])) for piece in chances]
+    probabilities = np.zeros((len(chances), 2))
+    probabilities[order] = np.array(list(chances.values()))[:, None] * [1, 0.5]
+    words = ["".join(rng.choices("aabbकि", k=k)) for k in (1, 33, 40, 64, 65, 700)] + ["ab" * 400, "किकि", "क"]
+
+    def plain(word, factor):
+        # Summed from the end on, in exact fractions.
+        ways = [Fraction(1)]
+        for start in range(len(word) - 1, -1, -1):
+            found = Fraction(0)
+            for n in range(1, min(3, len(word) - start) + 1):
+                piece = word[start : start + n]
+                chance = chances[piece] * factor if piece in chances else UNKNOWN if n == 1 else 0
+                found += Fraction(chance) * ways[-n]
+            ways.append(found)
+        return math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+
+    got = text_likelihoods(vocabulary, probabilities, pa.array(words))
+    assert got == pytest.approx(np.array([[plain("▁" + word, factor) for factor in (1, 0.5)] for word in words]))
+
+
+def test_learning_counts_every_way_to_cut_a_word():
+    vocabulary = Vocabulary.of(["▁", "a", "b", "ab", "▁a"])
+    learned = learn_pieces(vocabulary, ["ab", "b"], np.array([3.0, 1.0]), rounds=1, smoothing=0)
+    # All pieces are as likely at first. "▁ab" is ▁+a+b, ▁+ab or ▁a+b with chances of 1/5 each, "▁b" is ▁+b.
+    three, two = 1 / 125, 1 / 25
+    ways = {("▁", "a", "b"): three, ("▁", "ab"): two, ("▁a", "b"): two}
+    uses = Counter({"▁": 1.0, "b": 1.0})
+    for way, chance in ways.items():
+        for piece in way:
+            uses[piece] += 3 * chance / sum(ways.values())
+    for piece, used in uses.items():
+        at = int(np.searchsorted(vocabulary.hashes, Vocabulary.of([piece]).hashes[0]))
+        assert learned[at] == pytest.approx(used / uses.total())
+
+
+def test_every_language_is_learned(spark):
+    """Made-up languages of one syllable each."""
+    syllables = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrs"][:260]
+    vocabulary = Vocabulary.of(["▁", *"abcdefghijklmnopqrstuvwxyz", *syllables])
+    rows = [(i, f"{x}{x} {x} {x}{x}{x}", f"l{i % 260:03d}") for i, x in enumerate(syllables * 2)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages, probabilities = fit_languages(frame, vocabulary)
+    assert len(languages) == 260
+    found = identify(frame.select("doc_id", "text"), vocabulary, languages, probabilities).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(4)
     parts = {"xx": "ka lo mi tu ré".split(), "yy": "sch ung ein ver ö".split(), "zz": "th ing er and wh".split()}
@@ -175,11 +275,53 @@ def test_main_text_of_a_page(page_model):
     assert main_texts([PAGE], page_model) == ["\n\n".join(blocks)]
 
 
-def test_main_text_on_unseen_labelled_pages(page_model):
-    pages = labelled_pages(100, seed=99)
+class MarkedText(HTMLParser):
+    """The blocks of text in a well-formed page's elements marked as main text."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.marks, self.blocks = [False], [""]
+        self.feed(page)
+        self.text = "\n\n".join(" ".join(block.split()) for block in self.blocks if block.strip())
+
+    def handle_starttag(self, tag, attributes):
+        if tag not in ("a", "input"):
+            self.blocks.append("")
+        if tag not in ("br", "input"):
+            self.marks.append({"1": True, "0": False}.get(dict(attributes).get("data-main"), self.marks[-1]))
+
+    def handle_endtag(self, tag):
+        self.marks.pop()
+        if tag != "a":
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        self.blocks[-1] += data if self.marks[-1] else ""
+
+
+def test_main_text_is_the_marked_text_of_unseen_pages(page_model):
+    # A line break within a paragraph is a space there; the few pages with one are left out.
+    pages = [page for page in labelled_pages(300, seed=99) if "<br>" not in page]
     got = main_texts([re.sub(r" data-main=[01]", "", page) for page in pages], page_model)
-    whole = main_texts(pages, page_model)
-    assert got == whole and np.mean([bool(text) for text in got]) > 0.98
+    want = [MarkedText(page).text for page in pages]
+    assert np.mean([a == b for a, b in zip(got, want)]) > 0.9
+    found, marked = (Counter(block for text in texts for block in text.split("\n\n")) for texts in (got, want))
+    both = (found & marked).total()
+    assert both > 0.99 * marked.total() and both > 0.97 * found.total()
+
+
+def test_stray_quotes_in_tags_lose_no_text(page_model):
+    whole = "The first isn't lost, we hope."
+    for tag in ("<p title=it's>", "<p it's>", '<p title="a > b">', "<p title='\"'>", '<p title= "x>y" \'>', "<p a=b'c=\"d\">", "<p title=\"it's\">"):
+        page = f"<body><article>{tag}{whole}</p><p class='x'>It's the second.</p></article>"
+        assert main_texts([page], page_model) == [f"{whole}\n\nIt's the second."], tag
+
+
+def test_time_grows_with_the_length_of_broken_pages(page_model):
+    start = time.monotonic()
+    for broken in ("<font>x", "<font></b>", "<li><b>", "<font><p>y", "<td></li>"):
+        main_texts([broken * 100_000], page_model)
+    assert time.monotonic() - start < 60
 
 
 def test_main_text_of_odd_pages(spark, page_model):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import defaultdict
@@ -9,7 +10,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from crashlens.llm.packing import TokenCounts, best_fit, pack, pack_texts
+from crashlens.llm.packing import Tokenizer, best_fit, pack, pack_texts
 from crashlens.llm.preferences import format_preferences
 
 
@@ -55,18 +56,46 @@ def test_bins_hold_a_source_and_a_cluster_once(spark):
         assert len({rows[i][1] for i in r.doc_ids}) == len({rows[i][2] for i in r.doc_ids}) == len(r.doc_ids)
 
 
-def test_token_counts_are_those_of_whole_texts():
+def test_tokens_are_those_of_whole_texts():
     with open(ranks_path(), "rb") as file:
-        counts = TokenCounts(file.read())
-    texts = ["The cat's 12 mats.\nNew line", " a", "a ", "  two  spaces   three", "é \n b\n\n c\t d", "", "x y", " "]
-    assert counts.of(pa.array([*texts, None])).tolist() == [*(len(counts.encoding.encode_ordinary(t)) for t in texts), 0]
+        tokenizer = Tokenizer(file.read())
+    texts = ["The cat's 12 mats.\nNew line", " a", "a ", "  two  spaces   three", "é \n b\n\n c\t d", "", "x y", " ", "a  b" * 40]
+    got = tokenizer.encode(pa.array(["left out", *texts, None]).slice(1)).to_pylist()
+    assert got == [*map(tokenizer.encoding.encode_ordinary, texts), []]
+    assert tokenizer.encode(pa.array([], pa.string())).to_pylist() == []
 
 
-def test_packing_of_texts(spark):
-    rows = [(1, "a b c " * 2000, "s"), (2, None, "s"), (3, "same", "s"), (4, "same", "t"), (4, "same", "t")]
-    bins = pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"), ranks_path()).collect()
-    assert sorted({doc for r in bins for doc in r.doc_ids}) == [1, 2, 3, 4]
+def decoded(bins, encoding):
+    """The text of each document, put together from its parts in all sequences."""
+    parts = defaultdict(list)
+    for r in bins:
+        assert len(r.tokens) == r.n_tokens == sum(r.sizes)
+        at = 0
+        for doc, start, size in zip(r.doc_ids, r.starts, r.sizes):
+            parts[doc].append((start, r.tokens[at : at + size]))
+            at += size
+    return {doc: encoding.decode([token for _, tokens in sorted(own) for token in tokens]) for doc, own in parts.items()}
+
+
+def test_sequences_decode_to_every_document(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["rain", "Sönne", "12", "\n", "", "雨"], k=rng.choice([1, 9, 300]))) for _ in range(80)]
+    rows = [(i, t, f"s{i % 5}") for i, t in enumerate([*texts, None, "", "a b c " * 2000])]
+    bins = pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"), ranks_path(), capacity=128).collect()
+    with open(ranks_path(), "rb") as file:
+        encoding = Tokenizer(file.read()).encoding
+    assert decoded(bins, encoding) == {i: text or "" for i, text, _ in rows}
+    assert all(r.n_tokens <= 128 for r in bins)
+
+
+def test_copies_are_kept_apart(spark):
+    rows = [(1, "a b c " * 2000, "s", 1), (2, None, "s", 2), (3, "same", "s", 3), (4, "same", "t", 3), (4, "same", "t", 3), (5, "other", "u", 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long")
+    bins = pack_texts(documents, ranks_path()).collect()
+    assert sorted({doc for r in bins for doc in r.doc_ids}) == [1, 2, 3, 4, 5]
     assert all(r.doc_ids.count(4) + r.doc_ids.count(3) <= 1 for r in bins)
+    for r in pack_texts(documents, ranks_path(), cluster_col="copies").collect():
+        assert len({3, 4, 5} & set(r.doc_ids)) <= 1
 
 
 TURN = "pair_id long, turn long, role string, text string"
@@ -74,7 +103,7 @@ TURN = "pair_id long, turn long, role string, text string"
 
 def formatted(spark, chosen, rejected):
     rows = format_preferences(spark.createDataFrame(chosen, TURN), spark.createDataFrame(rejected, TURN)).collect()
-    return sorted(rows, key=lambda r: (r.pair_id, r.block))
+    return sorted(rows, key=lambda r: r.pair_id)
 
 
 def test_shared_turns_are_the_prompt(spark):
@@ -97,11 +126,31 @@ def test_equal_and_unpaired_conversations(spark):
     assert formatted(spark, [], []) == []
 
 
-def test_long_conversations_go_on_in_further_rows(spark):
-    turns = [(1, i, "assistant" if i % 2 else "user", f"t{i}") for i in range(600)]
-    changed = [t if t[1] != 300 else (1, 300, "user", "other") for t in turns]
-    rows = formatted(spark, turns, changed)
-    assert [r.block for r in rows] == [0, 1, 2]
-    text = "".join(r.prompt + "".join(p.text for p in r.chosen) for r in rows)
-    assert text == "".join(f"<|{role}|>\n{t}<|end|>\n" for _, _, role, t in turns)
-    assert sum(p.trained for r in rows for p in r.rejected) == 150
+def plain_preferences(chosen, rejected):
+    """Prompt and completions of the conversations of each pair, turn by turn."""
+    out = {}
+    for pair in {row[0] for row in chosen + rejected if row[0] is not None}:
+        sides = [
+            [turn for turn in sorted(set(side), key=str) if turn[0] == pair and turn[1] is not None] for side in (chosen, rejected)
+        ]
+        sides = [sorted(side, key=lambda turn: (turn[1], turn[2] or "", turn[3] or "")) for side in sides]
+        different = [turn[1] for turn in set(sides[0]) ^ set(sides[1])]
+        fork = min(different, default=math.inf)
+        texts = [[(turn[1], f"<|{turn[2] or 'user'}|>\n{turn[3] or ''}<|end|>\n", turn[2] == "assistant") for turn in side] for side in sides]
+        prompt = "".join(text for turn, text, _ in texts[0] if turn < fork)
+        out[pair] = prompt, *([(text, trained) for turn, text, trained in side if turn >= fork] for side in texts)
+    return out
+
+
+def test_pairs_of_all_lengths_have_one_row(spark):
+    rng = random.Random(15)
+    chosen, rejected = [], []
+    for pair, length in enumerate([1, 2, 5, 6, 600, 3, 4, 300]):
+        # Made-up turns; numbers may begin anywhere.
+        turns = [(pair, 7 * pair + i, rng.choice(["assistant", "user", "system"]), f"t{rng.randint(0, 9)}") for i in range(length)]
+        fork = rng.randint(0, length)
+        chosen += turns
+        rejected += [turn if i < fork else (*turn[:3], "other") for i, turn in enumerate(turns)][: length - pair % 2]
+    rows = formatted(spark, chosen, rejected)
+    got = {r.pair_id: (r.prompt, [tuple(p) for p in r.chosen], [tuple(p) for p in r.rejected]) for r in rows}
+    assert len(rows) == 8 and got == plain_preferences(chosen, rejected)

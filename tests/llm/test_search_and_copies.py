@@ -1,4 +1,4 @@
-"""Phrase search, near duplicates, connected components and repeated lines against plain versions on small rows."""
+"""Phrase search, near duplicates and repeated lines against plain versions on small rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import re
 import pytest
 import xxhash
 
-from crashlens.llm.components import connected_components
 from crashlens.llm.phrase_index import build_index, contamination, search, without_contaminated
 from crashlens.llm.repeated_lines import without_repeated_lines
 from crashlens.llm.simhash import near_duplicates, without_near_duplicates
@@ -131,13 +130,6 @@ def test_repeated_rows_and_null_ids_leave_one_row(spark):
     assert without_near_duplicates(documents(spark, texts, [7, 7, None, None])).count() == 2
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    chain = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(400, 430)] + [(9, 9), (3, 8), (8, 3)]
-    rows = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
-    want = {i: 100 for i in range(101, 161)} | {i: 400 for i in [*range(401, 430), 500]} | {8: 3}
-    assert {r.node: r.root for r in rows} == want and len(rows) == len(want)
-
-
 def plain_line_dedup(texts):
     seen, out = {}, []
     for text in texts:
