@@ -6,9 +6,8 @@ not depend on partitioning or task timing.
 * ``top_k`` / ``rank_range`` / ``top_one`` plan as ``TakeOrderedAndProject``:
   each task keeps at most ``hi`` rows and one task merges them, so nothing
   larger than ``k`` rows per task is ever gathered.
-* ``with_rank`` numbers a whole table without a single-partition window: the
-  sort is range-partitioned and each row's position is its partition's
-  offset (a few numbers per partition) plus its index inside the partition.
+* ``with_rank`` numbers a whole table without a single-partition window: a
+  row's rank is the number of rows of earlier tasks plus its place in its own.
 * ``top_per_group`` is an aggregation (``min`` of a struct), so it has
   partial, map-side combining and no window over an unbounded group.
 """
@@ -20,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import stored
+
 
 def ranking_order(measure: str, keys: Sequence[str]) -> list[Column]:
     """Measure descending (NULL last), then keys ascending (NULL last)."""
@@ -62,29 +63,19 @@ def rank_range(
 def with_rank(df: DataFrame, measure: str, key: str | Sequence[str], rank_col: str = "rank") -> DataFrame:
     """Every row with its 1-based position in ranking order, computed in parallel.
 
-    The table is range-partitioned and sorted; ``monotonically_increasing_id``
-    then encodes (partition, index in partition). Per-partition row counts
-    (one row per partition) give each partition's offset. The offsets table
-    is bounded by the number of partitions, so broadcasting it is safe. The
-    key must identify rows uniquely for the order to be total.
+    The table is sorted once, over all tasks, and stored with each row's task and
+    place in it. A row's rank is that place plus the rows of earlier tasks, whose
+    number comes from the stored table too: a second sort could cut it elsewhere.
+    The key must identify rows uniquely for the order to be total. The result is in no particular order.
     """
-    keys = _keys(key)
-    order = ranking_order(measure, keys)
-    sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
-        "_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    # The broadcast join streams the sorted side, so rows stay in rank order
-    # without a second sort.
-    return sorted_df.join(F.broadcast(offsets), "_part").select(
-        *[F.col(c) for c in df.columns],
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1).cast("int").alias(rank_col),
-    )
+    order = ranking_order(measure, _keys(key))
+    placed = stored(df.orderBy(*order).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")))
+    placed = placed.select("row", F.shiftright("place", 33).alias("task"), F.col("place").bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task of the sort.
+    before = placed.groupBy("task").agg(F.count("*").alias("rows")).select("task", F.sum("rows").over(earlier).alias("before"))
+    rank = F.coalesce("before", F.lit(0)) + F.col("place") + 1
+    return placed.join(F.broadcast(before), "task").select(*[F.col(f"row.`{name}`") for name in df.columns], rank.alias(rank_col))
 
 
 def top_per_group(

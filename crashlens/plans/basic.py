@@ -143,7 +143,8 @@ def top_color_per_body_style(units: DataFrame) -> DataFrame:
 
 def ranked_casualty_makes(units: DataFrame) -> DataFrame:
     """Every make with its casualty total and rank 1..n."""
-    return ranking.with_rank(analyses.casualty_totals(units), "TOTAL_CASUALTIES_COUNT_AGG", "VEH_MAKE_ID")
+    ranked = ranking.with_rank(analyses.casualty_totals(units), "TOTAL_CASUALTIES_COUNT_AGG", "VEH_MAKE_ID")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).orderBy("rank")
 
 
 def top_zip_codes(persons: DataFrame, k: int = 10) -> DataFrame:
