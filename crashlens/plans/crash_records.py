@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schemas
 from crashlens.functions import expressions as E
+from crashlens.session import stored
 
 CRASH = "CRASH_ID"
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -61,6 +62,58 @@ def write_trends(trends: DataFrame, path: str) -> DataFrame:
     return trends.sparkSession.read.schema(trends.schema).parquet(path).select(*trends.columns)
 
 
+#: A date that stands for a missing one.
+NO_DATE = "1900-01-01"
+
+
+def county_alarms(crashes: DataFrame, slack: float = 0.5, limit: float = 5) -> DataFrame:
+    """Months in which the rise of a county's crashes was large enough for an alarm: ``county``, ``began``, ``alarm``, ``excess``.
+
+    What a month has above the county's median adds up from month to month, less
+    ``slack`` times the square root of the median, and never below nothing. Over
+    ``limit`` times that root there is an alarm, and the sum starts anew. ``began`` is the month in
+    which it last rose from nothing, ``excess`` the crashes above the median since. Every
+    month from the first to the last of all counties counts, also without crashes;
+    counties with a median of 0 are left out.
+    """
+    known = current_records(crashes).where(f"CRASH_DATE is not null and CNTY_ID is not null and CRASH_DATE != date'{NO_DATE}'")
+    month = F.year("CRASH_DATE") * 12 + F.month("CRASH_DATE") - 1
+    counts = stored(known.groupBy(F.upper(F.trim("CNTY_ID")).alias("county"), month.alias("month")).agg(F.count("*").alias("n")))
+    first, last = counts.agg(F.min("month"), F.max("month")).first()
+    # A county has one number for each month.
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "n")))
+    months = F.sequence(F.lit(first or 0), F.lit(last or 0))
+    counties = counts.groupBy("county").agg(by_month.alias("known")).select(
+        "county", F.transform(months, lambda i: F.struct(i.alias("month"), F.coalesce(F.try_element_at("known", i), F.lit(0)).alias("n"))).alias("months")
+    )
+    sizes = F.sort_array(F.transform("months", lambda x: x["n"]))
+    middle = (F.size("months") - 1) / 2
+    median = (F.get(sizes, F.floor(middle).cast("int")) + F.get(sizes, F.ceil(middle).cast("int"))) / 2
+    counties = counties.withColumn("median", median).where("median > 0").withColumn("root", F.sqrt("median"))
+    found = "array<struct<began:int,alarm:int,excess:double>>"
+    start = F.struct(
+        F.lit(0.0).alias("level"), F.lit(0).alias("began"), F.lit(0.0).alias("excess"), F.array().cast(found).alias("alarms")
+    )
+
+    def add(so_far: Column, at: Column) -> Column:
+        above, low = at["n"] - F.col("median"), so_far["level"] == 0
+        level = F.greatest(F.lit(0.0), so_far["level"] + above - slack * F.col("root"))
+        began = F.when(low, at["month"]).otherwise(so_far["began"])
+        excess = F.when(low, F.lit(0.0)).otherwise(so_far["excess"]) + above
+        alarm = level > limit * F.col("root")
+        new = F.array(F.struct(began.alias("began"), at["month"].alias("alarm"), excess.alias("excess")))
+        return F.struct(
+            F.when(alarm, 0.0).otherwise(level).alias("level"),
+            began.alias("began"),
+            excess.alias("excess"),
+            F.when(alarm, F.concat(so_far["alarms"], new)).otherwise(so_far["alarms"]).alias("alarms"),
+        )
+
+    alarms = counties.select("county", F.inline(F.aggregate("months", start, add, lambda so_far: so_far["alarms"])))
+    dates = [F.make_date(F.floor(F.col(name) / 12).cast("int"), F.col(name) % 12 + 1, F.lit(1)).alias(name) for name in ("began", "alarm")]
+    return alarms.select("county", *dates, "excess")
+
+
 #: Columns that should identify the rows of a table.
 ROW_KEYS = {schemas.UNITS: UNIT_KEY, schemas.PERSONS: PERSON_KEY, schemas.CRASHES: [CRASH, "AMEND_NBR"]}
 

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schemas
-from crashlens.plans import analyses, approx, basic, corrected, crash_records, licences, risk
-from crashlens.session import scratch_folder
+from crashlens.plans import analyses, approx, basic, corrected, crash_records, labels, licences, offences, release, risk
+from crashlens.session import scratch_folder, stored
 from crashlens.sources.catalog import CrashTables, catalog_summary, open_table
 from crashlens.sources.schema_check import check_input_schemas
 
@@ -332,6 +332,33 @@ def injury_risk_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     return risk.injury_risk_scores(t.persons, t.units)
 
 
+def restraint_effect_job(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.restraint_effect(tables(spark, folder).persons)
+
+
+def county_alarms_job(spark: SparkSession, folder: str) -> DataFrame:
+    return crash_records.county_alarms(crashes(spark, folder))
+
+
+# Cleaning, grouping and release ----------------------------------------------
+
+
+def charge_categories_job(spark: SparkSession, folder: str) -> DataFrame:
+    return offences.charge_categories(tables(spark, folder).charges)
+
+
+def clean_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The replaced spellings of all seven tables, with the cleaned tables in a fresh scratch folder."""
+    t = tables(spark, folder)
+    rows = {name: t.table(name) for name in schemas.REQUIRED_COLUMNS} | {schemas.CRASHES: crashes(spark, folder)}
+    return labels.clean_labels(rows, scratch_folder(spark, "cleaned"), scratch_folder(spark, "spellings"))
+
+
+def public_release_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The released persons, stored in a fresh scratch folder."""
+    return stored(release.public_release(tables(spark, folder).persons))
+
+
 # Sources ---------------------------------------------------------------------
 
 

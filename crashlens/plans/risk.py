@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.plans.licences import normalised_code
+from crashlens.session import stored
 
 CRASH = "CRASH_ID"
 FACTORS = ["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID"]
@@ -57,6 +58,42 @@ def factor_fatality_risk(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 #: Injury levels that count as severe.
 SEVERE = ["KILLED", "INCAPACITATING INJURY"]
+
+
+def restraint_effect(persons: DataFrame) -> DataFrame:
+    """The risk of death or severe injury with each restraint, relative to none, among people in the same crash.
+
+    Returns ``restraint``, ``crashes`` (those with people of both kinds), ``risk_ratio`` and its
+    95 % interval: the Mantel-Haenszel estimate over crashes, which removes what a
+    crash does to everyone in it. The ratio is NULL where nobody without a restraint
+    was severely injured. Repeated rows count once; unknown restraints and injuries don't count.
+    """
+    known = [F.col(name).isNotNull() & ~F.col(name).isin("NA", "UNKNOWN") for name in ("PRSN_REST_ID", "PRSN_INJRY_SEV_ID")]
+    people = persons.where(known[0] & known[1]).select(CRASH, "UNIT_NBR", "PRSN_NBR", "PRSN_REST_ID", "PRSN_INJRY_SEV_ID").distinct()
+    counts = people.groupBy(CRASH, F.col("PRSN_REST_ID").alias("restraint")).agg(
+        F.count("*").cast("double").alias("n1"), F.count_if(F.col("PRSN_INJRY_SEV_ID").isin(SEVERE)).cast("double").alias("a")
+    )
+    none = F.col("restraint") == "NONE"
+    # A crash has one row here for each restraint in use, however many people were in it.
+    crashes = counts.groupBy(CRASH).agg(
+        F.max(F.when(none, F.col("n1"))).alias("n0"),
+        F.max(F.when(none, F.col("a"))).alias("b"),
+        F.collect_list(F.when(~none, F.struct("restraint", "n1", "a"))).alias("others"),
+    )
+    both = crashes.where("n0 is not null").select("n0", "b", F.inline("others")).withColumn("n", F.expr("n0 + n1"))
+    sums = both.groupBy("restraint").agg(
+        F.count("*").alias("crashes"),
+        F.sum(F.expr("a * n0 / n")).alias("r"),
+        F.sum(F.expr("b * n1 / n")).alias("s"),
+        F.sum(F.expr("(n1 * n0 * (a + b) - a * b * n) / (n * n)")).alias("v"),
+    )
+    ratio, spread = F.expr("r / nullif(s, 0)"), F.expr("1.96D * sqrt(v / nullif(r * s, 0))")
+    return sums.select(
+        "restraint", "crashes", ratio.alias("risk_ratio"), (ratio * F.exp(-spread)).alias("ci_low"), (ratio * F.exp(spread)).alias("ci_high")
+    )
+
+
+#: What is known of each person before the crash.
 TRAITS = ["seat", "restraint", "airbag", "age", "vehicle"]
 
 
@@ -90,7 +127,8 @@ def injury_risk_scores(persons: DataFrame, units: DataFrame, folds: int = 5) ->
     Without severe injuries to learn from every score is 0.
     """
     people = traits_of_persons(persons, units).withColumn("held_out", F.pmod(F.xxhash64(CRASH), F.lit(folds)) == 0)
-    counted = people.where("not held_out").groupBy(*TRAITS, "severe").agg(F.count("*").cast("double").alias("weight"))
+    # Stored, since each pass of the fit reads it.
+    counted = stored(people.where("not held_out").groupBy(*TRAITS, "severe").agg(F.count("*").cast("double").alias("weight")))
     keys = people.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "held_out", F.col("severe").cast("int").alias("severe"), *TRAITS)
     columns = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "held_out", "severe"]
     if counted.where("severe = 1").isEmpty():

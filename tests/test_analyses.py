@@ -7,7 +7,8 @@ import collections
 import pytest
 
 from comparisons import duck_rows, spark_rows
-from crashlens.plans import jobs
+from crashlens import schemas
+from crashlens.plans import analyses, jobs
 from crashlens.plans.reference_sql import available, reference_sql
 from fixture import write_fixture
 
@@ -150,3 +151,56 @@ def test_speeding_makes_reads_units_twice(spark, folder, capsys):
     result.explain()
     final = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "units_use" in line for line in final.splitlines()) == 2
+
+
+def small(spark, columns, rows):
+    types = ", ".join(f"{name} {schemas.declared_type(name).simpleString()}" for name in columns.split())
+    return spark.createDataFrame(rows, types)
+
+
+def test_ethnicity_paired_most_with_a_body_style(spark):
+    units = small(spark, "CRASH_ID UNIT_NBR VEH_BODY_STYL_ID", [(1, 1, "VAN"), (1, 2, "VAN"), (1, 3, "BUS"), (2, 1, "VAN"), (2, 2, None), (3, 1, "TRUCK"), (1, 4, "NA")])
+    people = [(1, "X"), (1, "Y"), (2, "Y"), (2, "Y"), (2, "Z"), (2, "Z"), (2, "Z"), (2, None), (2, "NA"), (3, "UNKNOWN")]
+    persons = small(spark, "CRASH_ID PRSN_ETHNICITY_ID", people)
+    # VAN: X 2, Y 2 + 2, Z 3; BUS: X and Y once each; the person in crash 3 has no ethnicity.
+    assert sorted(spark_rows(analyses.body_style_ethnicity(units, persons))) == [("BUS", "X"), ("VAN", "Y")]
+
+
+def test_alcohol_zip_codes_count_pairs(spark, folder):
+    # Alcohol is a factor of unit 1 in crash 1 and unit 2 in crash 3; in crash 2 it is in another column.
+    assert run(spark, folder, "alcohol_zip_codes") == [("75001", 3), ("07030", 1)]
+
+
+def test_speeding_makes_count_triples(spark, folder):
+    # Crash 1 has four speeding charges and two licensed persons. Unit 3 has a numeric plate state, unit 5 none.
+    assert run(spark, folder, "speeding_makes") == [("CHEVROLET", 8), ("FORD", 8), ("HONDA", 8), ("TOYOTA", 8)]
+
+
+def test_triples_per_crash(spark, folder):
+    # charges x persons x units: 4 x 5 x 6, 3 x 4 x 4, 1 x 1 x 2
+    assert sorted(run(spark, folder, "join_three_way")) == [(1, 120), (2, 48), (3, 2)]
+
+
+def test_columns_are_kept_renamed_and_added(spark, folder):
+    flags = {1: "YNNNNY", 2: "NNNY", 3: "NN", 5: "N"}
+    want = collections.Counter((crash, flag) for crash, own in flags.items() for flag in own)
+    assert collections.Counter(run(spark, folder, "project_columns")) == want
+    sums = {(r[0], r[1]): r[3] for r in run(spark, folder, "derive_column") if r[0] == 1}
+    assert sums == {(1, 1): 3, (1, 2): None, (1, 3): 0, (1, 4): None, (1, 5): 0, (1, 6): 3}
+
+
+def test_filters_keep_the_right_rows(spark, folder):
+    def keys(name, count=3):
+        return sorted(r[:count] for r in run(spark, folder, name))
+
+    male = [(1, 1, 1), (1, 2, 1), (1, 4, 1), (1, 6, 1), (2, 2, 1)]
+    other = [(2, 1, 1), (3, 2, 1), (4, 1, 1)]
+    # A NULL gender is neither equal nor unequal; "Male" and "female" are other texts.
+    assert keys("filter_equality", 4) == sorted([("eq", *x) for x in male] + [("ne", *x) for x in male + other])
+    above = [("death", 1, 1, "3"), ("death", 1, 6, "4"), ("death", 2, 2, "5"), ("damage", 1, 1, "DAMAGED 7 SEVERE"), ("damage", 3, 1, "DAMAGED 6")]
+    # In text order NA comes after DAMAGED 4, and DAMAGED 10 before it.
+    above += [("damage", *unit, "NA") for unit in [(1, 2), (1, 3), (1, 4), (1, 5), (1, 6), (2, 2), (3, 2), (5, 1)]]
+    assert keys("filter_threshold", 4) == sorted(above)
+    assert keys("filter_in") == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (2, 1, 1), (2, 1, 1), (3, 2, 1), (4, 1, 1)]
+    assert keys("filter_not_in", 2) == [(1, 1), (1, 2), (1, 4), (1, 5), (2, 1), (2, 1), (2, 1), (2, 2), (3, 2), (5, 1)]
+    assert keys("filter_nulls") == [(1, 1, 1), (1, 2, 1), (1, 4, 1), (2, 1, 1), (2, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1), (4, 1, 1)]
