@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from crashlens.llm.folds import fold
 from crashlens.llm.words import LETTERS, split_words, text_slices
+from crashlens.session import stored
 
 #: Stands before the first letter of a word, as in the vocabulary.
 WORD_START = "▁"
@@ -100,8 +101,7 @@ class Lattice:
             pieces[length - 1, known] = at[known]
             if length > 1:
                 # Nothing is cut between the first and the last character of a piece.
-                np.add.at(inside, known + 1, 1)
-                np.add.at(inside, known + length, -1)
+                inside += np.bincount(known + 1, minlength=count + 1) - np.bincount(known + length, minlength=count + 1)
         pieces[0, pieces[0] == none] = none + 1
         starts = np.flatnonzero(np.cumsum(inside[:count]) == 0)
         lengths = np.array([len(word) + 1 for word in words], np.int64)
@@ -219,7 +219,8 @@ def fit_languages(documents: DataFrame, vocabulary: Vocabulary, documents_a_lang
     text are ignored. The result has one number for each language and piece.
     """
     known = documents.where("lang is not null and doc_id is not null")
-    totals = known.groupBy("lang").count()
+    # Stored, so that the join knows how small it is and leaves the texts where they are.
+    totals = stored(known.groupBy("lang").count())
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(float(documents_a_language << 30)) / F.col("count")
     sample = known.join(totals, "lang").where(share).select("lang", "text")
 
