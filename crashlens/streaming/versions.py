@@ -9,35 +9,46 @@ from __future__ import annotations
 
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """Number and folder name of the newest complete version; 0 and None before the first."""
+class Version(NamedTuple):
+    """``through`` is the last batch of a stream that the version holds for good, if its writer said so."""
+
+    number: int
+    name: str | None
+    through: int | None = None
+
+
+def newest(spark: SparkSession, path: str) -> Version:
+    """The newest complete version; number 0 without a name before the first."""
     try:
-        listed = spark.read.schema("number long, name string").parquet(os.path.join(path, "versions"))
+        listed = spark.read.schema("number long, name string, through long").parquet(os.path.join(path, "versions"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return 0, None
-    last = listed.agg(F.max(F.struct("number", "name")).alias("last")).first()["last"]
-    return (last["number"], last["name"]) if last else (0, None)
+        return Version(0, None)
+    last = listed.agg(F.max(F.struct("number", "name", "through")).alias("last")).first()["last"]
+    return Version(*last) if last else Version(0, None)
 
 
-def publish(frame: DataFrame, path: str) -> None:
+def publish(frame: DataFrame, path: str, through: int | None = None) -> None:
     """Makes ``frame`` the newest version of the table ``path``."""
     spark, name = frame.sparkSession, f"version-{uuid.uuid4().hex}"
     frame.write.parquet(os.path.join(path, name))
-    entry = spark.range(1).select(F.lit(newest(spark, path)[0] + 1).cast("long").alias("number"), F.lit(name).alias("name"))
+    entry = spark.range(1).select(
+        F.lit(newest(spark, path).number + 1).cast("long").alias("number"), F.lit(name).alias("name"), F.lit(through).cast("long").alias("through")
+    )
     entry.write.mode("append").parquet(os.path.join(path, "versions"))
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of the table ``path``."""
-    _, name = newest(spark, path)
+    name = newest(spark, path).name
     if name is None:
         raise FileNotFoundError(f"no version of {path} is complete yet")
     return spark.read.parquet(os.path.join(path, name))

@@ -9,7 +9,7 @@ from crashlens import schemas
 from crashlens.plans import crash_records, risk
 from crashlens.session import scratch_folder
 from crashlens.streaming.current_crashes import publish_current_crashes, start_current_crashes_stream
-from crashlens.streaming.versions import publish, read_published
+from crashlens.streaming.versions import newest, publish, read_published
 
 DAY = datetime.date
 VERSIONS = [
@@ -119,6 +119,19 @@ def test_stream_keeps_current_records_over_a_restart(spark):
     assert sorted(map(tuple, result.collect())) == CURRENT
 
 
+def test_published_crashes_grow_by_new_parts_alone(spark):
+    source, parts, checkpoint, target = (scratch_folder(spark, name) for name in ("source", "parts", "checkpoint", "target"))
+    reached = []
+    for row in VERSIONS:
+        crashes(spark, [row]).write.mode("append").parquet(source)
+        start_current_crashes_stream(spark, source, parts, checkpoint, table_path=target, publish_every=2).awaitTermination()
+        reached.append(newest(spark, target).through)
+    # Each second batch publishes and leaves its own part to the next version.
+    assert reached == [None, 0, 0, 2, 2, 4, 4, 6, 6]
+    assert sorted(map(tuple, publish_current_crashes(spark, parts, target).collect())) == CURRENT
+    assert sorted(map(tuple, publish_current_crashes(spark, parts, target).collect())) == CURRENT
+
+
 def test_readers_keep_the_version_they_opened(spark):
     path = scratch_folder(spark, "versions")
     publish(spark.range(3), path)
