@@ -232,7 +232,7 @@ def search(
     )
 
     def searched(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         windows = spark.sparkContext.broadcast(Windows.of([(r["id"], r["text"]) for r in rows], width))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +249,12 @@ def search(
                     ]
                     yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-        return index.mapInArrow(scan, schema)
+        found = index.mapInArrow(scan, schema)
+        if blocks > 1:
+            # Done with before the next block is prepared, so that the driver and the executors hold one at a time.
+            found = stored(found)
+            windows.unpersist()
+        return found
 
     found = reduce(DataFrame.unionAll, map(searched, range(blocks)))
     if blocks > 1:

@@ -63,22 +63,33 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, usable: Column, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Statistics and labels of at most ``max_rows`` labelled documents, the same ones for the same tables."""
+    """Statistics and labels of at most ``max_rows`` labelled documents, the same ones for the same tables.
+
+    Of several documents with one id, that with the smallest statistics counts.
+    """
     known = labels.where(usable & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
-    schema = T.StructType([T.StructField("quality", T.IntegerType()), T.StructField("statistics", T.ArrayType(T.DoubleType()))])
+    schema = T.StructType(
+        [
+            T.StructField("label", T.LongType()),
+            T.StructField("quality", T.IntegerType()),
+            T.StructField("statistics", T.ArrayType(T.DoubleType())),
+        ]
+    )
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 4 << 20):
             table = text_statistics(batch.column("text"))
             offsets = pa.array(np.arange(0, table.size + 1, table.shape[1]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("quality").cast(pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(table.ravel()))], schema.names
+                [batch.column("label"), batch.column("quality").cast(pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(table.ravel()))],
+                schema.names,
             )
 
     # At most max_rows pairs of numbers go to the executors, and as many rows of statistics come back.
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    found = rows.mapInArrow(described, schema).toArrow()
+    chosen = chosen.withColumn("label", F.xxhash64("doc_id", "quality"))
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "quality", "text")
+    found = rows.mapInArrow(described, schema).groupBy("label", "quality").agg(F.min("statistics").alias("statistics")).toArrow()
     table = np.array(found.column("statistics").to_pylist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort(table.T)
     return table[order], found.column("quality").to_numpy()[order]
