@@ -12,6 +12,10 @@ each side is aggregated per crash first and the counts are multiplied
 (:func:`crashlens.operators.joins.pair_weights`). Where the pairings are the
 result (analyses 4 and 9), :func:`crashlens.operators.joins.pair_join`
 builds them with salting for crashes that would overload one task.
+
+The functions ``*_counts`` return the counts behind a ranking, uncut. Each
+crash adds to them by itself, so the counts of two sets of whole crashes add up
+to those of both.
 """
 
 from __future__ import annotations
@@ -67,8 +71,8 @@ def two_wheelers_answer(units: DataFrame) -> DataFrame:
 # 3 -------------------------------------------------------------------------
 
 
-def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` makes by crash pairings with a killed person whose airbag did not deploy.
+def fatal_no_airbag_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Crash pairings of each make with a killed person whose airbag did not deploy.
 
     Every unit of the crash is credited, not only the unit of the person.
     Make ``NA`` (and NULL) is left out.
@@ -80,10 +84,12 @@ def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> D
         ),
         weight="_rw",
     )
-    counts = joins.pair_weights(u, p, [CRASH]).groupBy("VEH_MAKE_ID").agg(
-        F.sum("pairs").alias("count")
-    )
-    return ranking.top_k(counts, "count", "VEH_MAKE_ID", k)
+    return joins.pair_weights(u, p, [CRASH]).groupBy("VEH_MAKE_ID").agg(F.sum("pairs").alias("count"))
+
+
+def fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` makes with the largest :func:`fatal_no_airbag_counts`."""
+    return ranking.top_k(fatal_no_airbag_counts(units, persons), "count", "VEH_MAKE_ID", k)
 
 
 # 4 -------------------------------------------------------------------------
@@ -121,24 +127,25 @@ def licensed_hit_and_run_answer(units: DataFrame, persons: DataFrame) -> DataFra
 # 5 -------------------------------------------------------------------------
 
 
-def non_female_states(persons: DataFrame) -> DataFrame:
-    """Non-female person rows per driver licence state, every state, largest first.
+def non_female_counts(persons: DataFrame) -> DataFrame:
+    """Non-female person rows per driver licence state.
 
     ``PRSN_GNDR_ID <> 'FEMALE'`` drops NULL gender; NULL state is a group and
-    placeholders such as ``NA`` rank as states.
+    placeholders such as ``NA`` count as states.
     """
-    counts = persons.where(F.col("PRSN_GNDR_ID") != "FEMALE").groupBy("DRVR_LIC_STATE_ID").agg(
+    return persons.where(F.col("PRSN_GNDR_ID") != "FEMALE").groupBy("DRVR_LIC_STATE_ID").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return counts.orderBy(*ranking.ranking_order("count", ["DRVR_LIC_STATE_ID"]))
+
+
+def non_female_states(persons: DataFrame) -> DataFrame:
+    """Every state of :func:`non_female_counts`, largest first."""
+    return non_female_counts(persons).orderBy(*ranking.ranking_order("count", ["DRVR_LIC_STATE_ID"]))
 
 
 def non_female_states_answer(persons: DataFrame) -> DataFrame:
     """The state of the first row of :func:`non_female_states`; no row when it is empty."""
-    counts = persons.where(F.col("PRSN_GNDR_ID") != "FEMALE").groupBy("DRVR_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return ranking.top_one(counts, "count", "DRVR_LIC_STATE_ID").select("DRVR_LIC_STATE_ID")
+    return ranking.top_one(non_female_counts(persons), "count", "DRVR_LIC_STATE_ID").select("DRVR_LIC_STATE_ID")
 
 
 # 6 -------------------------------------------------------------------------
@@ -174,25 +181,29 @@ def reported_ethnicity(persons: DataFrame) -> DataFrame:
     )
 
 
-def body_style_ethnicity(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """For each body style, the ethnicity most often paired with it in crashes.
-
-    Pairings are counted per (style, ethnicity) from per-crash counts; ties
-    break by ethnicity ascending. No count column.
-    """
+def body_style_ethnicity_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Crash pairings of each body style and ethnicity, from per-crash counts."""
     u = _per_crash(reported_body_style(units), "VEH_BODY_STYL_ID", weight="_lw")
     p = _per_crash(reported_ethnicity(persons), "PRSN_ETHNICITY_ID", weight="_rw")
-    counts = joins.pair_weights(u, p, [CRASH]).groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(
+    return joins.pair_weights(u, p, [CRASH]).groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(
         F.sum("pairs").alias("count")
     )
+
+
+def body_style_ethnicity(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """For each body style, the ethnicity most often paired with it in crashes.
+
+    Ties break by ethnicity ascending. No count column.
+    """
+    counts = body_style_ethnicity_counts(units, persons)
     return ranking.top_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "count", keep_measure=False)
 
 
 # 8 -------------------------------------------------------------------------
 
 
-def alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` driver ZIP codes by crash pairings whose unit names alcohol as a factor.
+def alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Crash pairings of each driver ZIP code with a unit that names alcohol as a factor.
 
     A unit row counts when ``CONTRIB_FACTR_1_ID`` or ``CONTRIB_FACTR_2_ID``
     contains ``ALCOHOL``; a person row counts when its ZIP is not NULL.
@@ -202,8 +213,12 @@ def alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataF
         weight="_lw",
     )
     p = _per_crash(persons.where(F.col("DRVR_ZIP").isNotNull()), "DRVR_ZIP", weight="_rw")
-    counts = joins.pair_weights(u, p, [CRASH]).groupBy("DRVR_ZIP").agg(F.sum("pairs").alias("count"))
-    return ranking.top_k(counts, "count", "DRVR_ZIP", k)
+    return joins.pair_weights(u, p, [CRASH]).groupBy("DRVR_ZIP").agg(F.sum("pairs").alias("count"))
+
+
+def alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` driver ZIP codes with the largest :func:`alcohol_zip_counts`."""
+    return ranking.top_k(alcohol_zip_counts(units, persons), "count", "DRVR_ZIP", k)
 
 
 # 9 -------------------------------------------------------------------------
@@ -250,14 +265,38 @@ def _most_frequent(counted: DataFrame, column: str, valid: Column, k: int) -> Da
     return ranking.top_k(counts, "count", column, k)
 
 
+def most_frequent_states(counted: DataFrame, k: int = 25) -> DataFrame:
+    """The ``k`` non-numeric plate states with most rows in :func:`colors_and_states` (NULL counts as a value)."""
+    return _most_frequent(counted, "VEH_LIC_STATE_ID", E.is_non_numeric_code("VEH_LIC_STATE_ID"), k)
+
+
+def most_frequent_colors(counted: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` colours other than ``NA`` (and NULL) with most rows in :func:`colors_and_states`."""
+    return _most_frequent(counted, "VEH_COLOR_ID", F.col("VEH_COLOR_ID") != "NA", k)
+
+
 def top_plate_states(units: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` non-numeric plate states with most unit rows (NULL counts as a value)."""
-    return _most_frequent(colors_and_states(units), "VEH_LIC_STATE_ID", E.is_non_numeric_code("VEH_LIC_STATE_ID"), k)
+    return most_frequent_states(colors_and_states(units), k)
 
 
 def top_vehicle_colors(units: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` colours other than ``NA`` (and NULL) with most unit rows."""
-    return _most_frequent(colors_and_states(units), "VEH_COLOR_ID", F.col("VEH_COLOR_ID") != "NA", k)
+    return most_frequent_colors(colors_and_states(units), k)
+
+
+def speeding_counts(charges: DataFrame, persons: DataFrame, units: DataFrame, *attributes: str) -> DataFrame:
+    """Triples (speeding charge, licensed person, unit) of a crash, counted by attributes of the unit.
+
+    The triples are never built: per crash, the counts of qualifying charges,
+    persons and units are multiplied.
+    """
+    u = _per_crash(units, *attributes, weight="_nu")
+    c = _per_crash(charges.where(E.contains_text("CHARGE", "SPEED")), weight="_nc")
+    p = _per_crash(_licensed_persons(persons), weight="_np")
+    return u.join(c, CRASH).join(p, CRASH).groupBy(*attributes).agg(
+        F.sum(F.col("_nu") * F.col("_nc") * F.col("_np")).alias("count")
+    )
 
 
 def speeding_makes(
@@ -268,23 +307,15 @@ def speeding_makes(
     n_colors: int = 10,
     n_states: int = 25,
 ) -> DataFrame:
-    """Top ``k`` makes over (speeding charge, licensed person, unit) triples of a crash.
+    """The ``k`` makes with the largest :func:`speeding_counts`.
 
     Units are limited to the most frequent colours and non-numeric plate
     states (both ranked over all unit rows). Make ``NA`` and NULL count as
-    makes here. The triples are never built: per crash, the counts of
-    qualifying charges, persons and units (per make) are multiplied.
+    makes here.
     """
     kept_units = joins.keep_frequent_values(
         joins.keep_frequent_values(units, "VEH_COLOR_ID", top_vehicle_colors(units, n_colors)),
         "VEH_LIC_STATE_ID",
         top_plate_states(units, n_states),
     )
-    u = _per_crash(kept_units, "VEH_MAKE_ID", weight="_nu")
-    c = _per_crash(charges.where(E.contains_text("CHARGE", "SPEED")), weight="_nc")
-    p = _per_crash(_licensed_persons(persons), weight="_np")
-    triples = u.join(c, CRASH).join(p, CRASH)
-    counts = triples.groupBy("VEH_MAKE_ID").agg(
-        F.sum(F.col("_nu") * F.col("_nc") * F.col("_np")).alias("count")
-    )
-    return ranking.top_k(counts, "count", "VEH_MAKE_ID", k)
+    return ranking.top_k(speeding_counts(charges, persons, kept_units, "VEH_MAKE_ID"), "count", "VEH_MAKE_ID", k)

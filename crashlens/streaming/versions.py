@@ -36,16 +36,21 @@ def newest(spark: SparkSession, path: str) -> Version:
     return Version(*last) if last else Version(0, None)
 
 
-def publish(frame: DataFrame, path: str, through: int | None = None) -> None:
-    """Makes ``frame`` the newest version of the table ``path``."""
-    spark, name = frame.sparkSession, f"version-{uuid.uuid4().hex}"
-    frame.write.parquet(os.path.join(path, name))
+def enter(spark: SparkSession, path: str, name: str, through: int | None = None) -> None:
+    """Makes the folder ``name`` in ``path``, which must be complete, the newest version."""
     entry = spark.range(1).select(
         F.lit(newest(spark, path).number + 1).cast("long").alias("number"), F.lit(name).alias("name"), F.lit(through).cast("long").alias("through")
     )
     entry.write.mode("append").parquet(os.path.join(path, "versions"))
 
 
+def publish(frame: DataFrame, path: str, through: int | None = None) -> None:
+    """Makes ``frame`` the newest version of the table ``path``."""
+    name = f"version-{uuid.uuid4().hex}"
+    frame.write.parquet(os.path.join(path, name))
+    enter(frame.sparkSession, path, name, through)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of the table ``path``."""
     name = newest(spark, path).name
