@@ -153,7 +153,7 @@ def changed_rows(earlier: Mapping[int, DataFrame], later: Mapping[int, DataFrame
     return left.select("analysis", F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"), F.abs("copies").alias("copies"), "row")
 
 
-def update_report(delivery: Tables, path: str, emptied: DataFrame | None = None, concurrent_writes: int = 4) -> DataFrame:
+def update_report(delivery: Tables, path: str, emptied: DataFrame | None = None, concurrent_writes: int = 2) -> DataFrame:
     """Applies a delivery to the results in ``path`` and returns what it changed, one row for each analysis.
 
     ``delivery`` maps the names of the units, persons, charges and damages tables to the
@@ -192,7 +192,9 @@ def update_report(delivery: Tables, path: str, emptied: DataFrame | None = None,
                 table: spark.read.parquet(os.path.join(before, table)).join(crashes, CRASH, "left_semi")
                 for table, columns in COUNTED_COLUMNS.items() if columns
             }
-            counts = spark.read.parquet(os.path.join(before, "counts")).unionAll(counts).unionAll(taken_off(crash_counts(replaced)))
+            # Stored one after the other: a single plan of both takes much memory in the driver.
+            counts = stored(counts).unionAll(taken_off(stored(crash_counts(replaced))))
+            counts = counts.unionAll(spark.read.schema(counts.schema).parquet(os.path.join(before, "counts")))
         add_up(counts).write.parquet(os.path.join(after, "counts"))
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
