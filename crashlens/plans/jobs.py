@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schemas
-from crashlens.plans import analyses, approx, basic, corrected, crash_records, labels, licences, offences, release, risk
+from crashlens.plans import analyses, approx, basic, casualties, corrected, crash_records, labels, licences, offences, patterns, release, risk
 from crashlens.session import scratch_folder, stored
 from crashlens.sources.catalog import CrashTables, catalog_summary, open_table
 from crashlens.sources.schema_check import check_input_schemas
@@ -340,6 +340,24 @@ def county_alarms_job(spark: SparkSession, folder: str) -> DataFrame:
     return crash_records.county_alarms(crashes(spark, folder))
 
 
+def casualty_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return casualties.casualty_cube(crashes(spark, folder), t.units, t.persons)
+
+
+def alcohol_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return casualties.alcohol_percentiles(crashes(spark, folder), tables(spark, folder).persons)
+
+
+def make_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return casualties.make_intervals(tables(spark, folder).units)
+
+
+def condition_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return patterns.condition_patterns(t.persons, t.units)
+
+
 # Cleaning, grouping and release ----------------------------------------------
 
 
