@@ -43,12 +43,17 @@ def start_late_charges_stream(
     days: int = 30,
     delay: str = "0 days",
     available_now: bool = True,
+    state_partitions: int = 32,
 ) -> StreamingQuery:
     """Appends the crashes that lack charges to the Parquet table ``sink_path``, each once.
 
     With ``available_now`` it ends after the files that are there, else it runs until
-    stopped. The same ``checkpoint_path`` and ``sink_path`` resume it.
+    stopped. The same ``checkpoint_path`` and ``sink_path`` resume it. The state is split into
+    ``state_partitions``, a number that stays as it was at the first start. Every batch
+    writes to all of them, so that the many partitions of large batch jobs would be slow here.
     """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     crashes = spark.readStream.schema(schemas.declared_schema(schemas.CRASHES)).parquet(crash_folder)
     columns = [*schemas.declared_schema(schemas.CHARGES), T.StructField(FILED, T.DateType())]
     charges = spark.readStream.schema(T.StructType(columns)).parquet(charge_folder)
