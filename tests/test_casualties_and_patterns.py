@@ -100,7 +100,7 @@ def test_late_charges_are_found_once_they_are_late(spark):
         frame(spark, schemas.CRASHES, [(crash, date, None, 0) for crash, date in crashes]).write.mode("append").parquet(folders[0])
         rows = [(crash, 1, 1, "SPEEDING", None, date) for crash, date in charges]
         spark.createDataFrame(rows, charge_schema).write.mode("append").parquet(folders[1])
-        start_late_charges_stream(spark, *folders).awaitTermination()
+        start_late_charges_stream(spark, *folders, state_partitions=2).awaitTermination()
         return sorted(map(tuple, spark.read.schema("CRASH_ID long, CRASH_DATE date").parquet(folders[2]).collect()))
 
     # Charged at once, on the last day, a day late, never; without a date; too new to tell.
