@@ -6,12 +6,14 @@ import collections
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from comparisons import data_dir
 from crashlens import schemas
 from crashlens.plans import jobs
+from crashlens.session import stored
 from crashlens.sources.catalog import CrashTables, MissingColumnError, catalog_summary, open_table
 from crashlens.sources.csv import CSV_WRITE_OPTIONS, read_csv_table
 from crashlens.sources.schema_check import check_input_schemas, raise_on_missing
@@ -155,3 +157,12 @@ def test_files_added_to_a_folder_are_counted(spark, tmp_path):
     after = jobs.count_rows_job(spark, str(tmp_path)).collect()
     counts = [{row[0]: row[1] for row in rows}["units_use"] for rows in (before, after)]
     assert counts[1] == 2 * counts[0] > 0
+
+
+def test_stored_wide_rows_are_cut_into_small_row_groups(spark):
+    wide = spark.range(0, 20, 1, 1).selectExpr("id", "transform(sequence(1, 250000), i -> i * 20 + id) AS numbers")
+    back = stored(wide, row_group_mb=4)
+    (path,) = back.inputFiles()
+    parts = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert parts.num_rows == 20
+    assert max(parts.row_group(i).total_byte_size for i in range(parts.num_row_groups)) < 8 << 20
