@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
@@ -11,6 +11,20 @@ from crashlens.session import stored
 CRASH = "CRASH_ID"
 
 
+def with_shared_rest(texts: DataFrame) -> DataFrame:
+    """The values of the column ``text`` that may be one character apart from another one, and few more.
+
+    Two such texts have a rest in common, or one is a rest of the other. Only hashes are
+    compared, a fraction of the size of the rests; those that collide let a text through in vain.
+    """
+    rests = F.expr("transform(sequence(1, length(text)), i -> xxhash64(concat(left(text, i - 1), substring(text, i + 1))))")
+    rests = F.array_distinct(F.concat(F.array(F.xxhash64("text")), rests))
+    hashed = texts.where("text != ''").select(F.hash("text").alias("id"), F.explode(rests).alias("rest"))
+    # Hardly any rest is shared, so that counting before the shuffle would only fill the memory.
+    shared = hashed.withColumn("texts", F.count("*").over(Window.partitionBy("rest"))).where("texts > 1")
+    return texts.join(shared.select("id").distinct().hint("merge"), F.hash("text") == F.col("id"), "left_semi")
+
+
 def one_edit_apart(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between distinct values of the column ``text`` that one character added, dropped or replaced turns into each other.
 
@@ -41,7 +55,7 @@ def repeat_vehicles(units: DataFrame) -> DataFrame:
     valid = F.length("VIN").between(16, 18) & ~F.col("VIN").rlike(r"(?s)(.)\1{7}")
     seen = stored(vins.where(valid).groupBy("VIN", CRASH).agg(F.count("*").alias("rows")))
     distinct = stored(seen.select(F.col("VIN").alias("text")).distinct())
-    roots = connected_components(one_edit_apart(distinct))
+    roots = connected_components(one_edit_apart(stored(with_shared_rest(distinct))))
     seen = seen.join(roots, F.col("VIN") == F.col("node"), "left").select(
         F.coalesce("root", "VIN").alias("vehicle"), "VIN", CRASH, "rows"
     )

@@ -15,7 +15,7 @@ from comparisons import data_dir
 from crashlens import schemas
 from crashlens.plans import crash_records, labels, offences, release
 from crashlens.plans.jobs import tables
-from crashlens.plans.vehicles import one_edit_apart, repeat_vehicles
+from crashlens.plans.vehicles import one_edit_apart, repeat_vehicles, with_shared_rest
 from crashlens.session import scratch_folder
 
 
@@ -185,3 +185,9 @@ def test_released_persons_have_company(spark, monkeypatch):
     got = collections.Counter((r.PRSN_GNDR_ID, r.age_from, r.DRVR_ZIP, r.PRSN_INJRY_SEV_ID) for r in release.public_release(frame, 3).collect())
     assert got == {("F", 30, "75001", "KILLED"): 2, ("F", 30, "75001", None): 1, ("F", 30, "750", "KILLED"): 3, ("F", 30, None, "KILLED"): 3}
     assert release.public_release(frame.limit(0)).count() == 0
+
+
+def test_texts_without_a_neighbour_are_left_out_before_links_are_sought(spark):
+    texts = ["abcdef", "abXdef", "bcdef", "aabbcc", "aabbc", "lonely", "ffffff", ""]
+    kept = with_shared_rest(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts[:5])
