@@ -43,12 +43,14 @@ MATCHES = T.ArrayType(
 
 
 def build_index(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", segment_bytes: int = 2 << 20
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", segment_bytes: int = 1 << 19
 ) -> DataFrame:
     """Stored postings of all words of ``documents``, one row for each segment of about ``segment_bytes``.
 
     Every row of ``documents`` gets an entry of its own, also if its id repeats
-    or is null. Null texts have no words.
+    or is null. Null texts have no words. ``frequencies`` and ``positions`` hold
+    32-bit integers, lowest byte first: as arrays, each of the many numbers of a
+    segment would be copied and stored by itself.
     """
     id_type = documents.schema[id_col].dataType
     schema = T.StructType(
@@ -57,8 +59,8 @@ def build_index(
             T.StructField("ids", T.ArrayType(id_type)),
             T.StructField("n_words", T.ArrayType(T.IntegerType())),
             T.StructField("terms", T.ArrayType(T.StringType())),
-            T.StructField("frequencies", T.ArrayType(T.IntegerType())),
-            T.StructField("positions", T.ArrayType(T.IntegerType())),
+            T.StructField("frequencies", T.BinaryType()),
+            T.StructField("positions", T.BinaryType()),
         ]
     )
 
@@ -75,13 +77,13 @@ def build_index(
                 one_list(batch.column("id")),
                 one_list(pa.array(np.bincount(owners, minlength=batch.num_rows), pa.int32())),
                 one_list(coded.dictionary),
-                one_list(pa.array(np.bincount(codes, minlength=len(coded.dictionary)), pa.int32())),
-                one_list(pa.array(positions, pa.int32())),
+                packed(np.bincount(codes, minlength=len(coded.dictionary))),
+                packed(positions),
             ]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *columns[1:]], names=schema.names)
 
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(segments, schema), row_group_mb=32)
+    return stored(rows.mapInArrow(segments, schema), row_group_mb=8)
 
 
 def one_list(values: pa.Array) -> pa.ListArray:
@@ -89,6 +91,15 @@ def one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def packed(numbers: np.ndarray) -> pa.Array:
+    """A column of one row that holds all ``numbers`` as bytes; :func:`unpacked` reads them."""
+    return pa.array([numbers.astype("<i4").tobytes()], pa.binary())
+
+
+def unpacked(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), "<i4").astype(np.int64)
+
+
 @dataclass
 class Windows:
     """Distinct word windows of some benchmark items; short ones are filled up with -1."""
@@ -169,12 +180,12 @@ def find_windows(
     return tuple(np.concatenate(x) for x in zip(*out)) if out else nothing
 
 
-def segment_matches(windows: Windows, row: dict, slop: int) -> pa.ListArray:
+def segment_matches(windows: Windows, row: dict[str, pa.Scalar], slop: int) -> pa.ListArray:
     """For each document of a segment the matched stretches of words, those of one item joined where they touch."""
-    n_words = np.array(row["n_words"], np.int64)
+    n_words = np.array(row["n_words"].values, np.int64)
     begins = np.cumsum(n_words) - n_words + GAP * np.arange(len(n_words))
     window, start, exact = find_windows(
-        windows, row["terms"], np.asarray(row["frequencies"], np.int64), np.asarray(row["positions"], np.int64), slop
+        windows, row["terms"].values, unpacked(row["frequencies"]), unpacked(row["positions"]), slop
     )
     at, owner = expand(windows.offsets[window], np.diff(windows.offsets)[window])
     item, start, exact = windows.items[at], start[owner], exact[owner]
@@ -238,13 +249,13 @@ def search(
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number in range(batch.num_rows):
-                    row = {name: batch.column(name)[number].values for name in batch.schema.names if name != "segment"}
+                    row = {name: batch.column(name)[number] for name in batch.schema.names}
                     count = len(row["ids"])
                     columns = [
-                        pa.array([batch.column("segment")[number].as_py()] * count, pa.string()),
+                        pa.array([row["segment"].as_py()] * count, pa.string()),
                         pa.array(np.arange(count), pa.int32()),
-                        row["ids"],
-                        row["n_words"],
+                        row["ids"].values,
+                        row["n_words"].values,
                         segment_matches(windows.value, row, slop),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, names=schema.names)

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -79,6 +80,15 @@ def test_blocks_of_the_benchmark_and_segments_change_nothing(spark):
     assert as_sets(whole) == as_sets(parts)
 
 
+def test_postings_are_bytes_in_small_row_groups(spark):
+    index = build_index(documents(spark, ["a b c d e " * 10_000] * 60).coalesce(1))
+    assert dict(index.dtypes)["positions"] == "binary"
+    (path,) = index.inputFiles()
+    parts = pq.ParquetFile(path.removeprefix("file://")).metadata
+    sizes = [parts.row_group(i).total_byte_size for i in range(parts.num_row_groups)]
+    assert sum(sizes) > 4 * 3_000_000 and max(sizes) < 10 << 20
+
+
 def test_displaced_words_are_proximity_matches(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
     texts = [item, item.replace("six", "six really"), item.replace("six", "six a b c d e"), " ".join(reversed(item.split()))]
