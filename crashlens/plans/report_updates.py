@@ -179,6 +179,17 @@ def update_report(delivery: Tables, path: str, emptied: DataFrame | None = None,
             rows = spark.read.parquet(os.path.join(before, folder)).join(crashes, CRASH, "left_anti").unionByName(rows)
         rows.write.parquet(os.path.join(after, folder))
 
+    def keep(table: str) -> None:
+        """The columns that the counts need: all current rows, and marked those that this delivery replaced."""
+        rows = delivery[table].select(*COUNTED_COLUMNS[table], F.lit(False).alias("replaced"))
+        if before:
+            earlier = spark.read.parquet(os.path.join(before, table))
+            if "replaced" in earlier.columns:
+                earlier = earlier.where("NOT replaced").drop("replaced")
+            marked = earlier.join(crashes.withColumn("replaced", F.lit(True)), CRASH, "left").fillna(False, "replaced")
+            rows = marked.unionByName(rows)
+        rows.write.parquet(os.path.join(after, table))
+
     def list_rows(analysis: int) -> DataFrame:
         found = LISTED[analysis](delivery)
         found = stored(found) if before else found
@@ -188,19 +199,22 @@ def update_report(delivery: Tables, path: str, emptied: DataFrame | None = None,
     def count() -> None:
         counts = crash_counts(delivery)
         if before:
-            replaced = {
-                table: spark.read.parquet(os.path.join(before, table)).join(crashes, CRASH, "left_semi")
-                for table, columns in COUNTED_COLUMNS.items() if columns
-            }
             # Stored one after the other: a single plan of both takes much memory in the driver.
-            counts = stored(counts).unionAll(taken_off(stored(crash_counts(replaced))))
+            counts = stored(counts)
+            for job in kept:
+                job.result()
+            # Each table is scanned several times here; the rows are marked, so that no scan seeks the crashes again.
+            replaced = {table: spark.read.parquet(os.path.join(after, table)).where("replaced") for table in counted_tables}
+            counts = counts.unionAll(taken_off(stored(crash_counts(replaced))))
             counts = counts.unionAll(spark.read.schema(counts.schema).parquet(os.path.join(before, "counts")))
         add_up(counts).write.parquet(os.path.join(after, "counts"))
 
+    counted_tables = [table for table, columns in COUNTED_COLUMNS.items() if columns]
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        # Submitted before the count, which waits for them.
+        kept = [pool.submit(keep, table) for table in counted_tables]
         counted = pool.submit(count)
         listed = {analysis: pool.submit(list_rows, analysis) for analysis in LISTED}
-        kept = [pool.submit(replace, table, delivery[table].select(*columns)) for table, columns in COUNTED_COLUMNS.items() if columns]
         counted.result()
         ranked = ranked_results(spark.read.parquet(os.path.join(after, "counts")))
         kept += [pool.submit(write_table, rows, result_folder(after, n), "parquet", ordered=True) for n, rows in ranked.items()]

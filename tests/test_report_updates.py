@@ -13,6 +13,7 @@ from crashlens import schemas
 from crashlens.plans.report import default_analyses
 from crashlens.plans.report_updates import read_changes, read_result, update_report
 from crashlens.session import scratch_folder, stored
+from crashlens.streaming.versions import newest
 
 ROWS = {schemas.UNITS: UNITS, schemas.PERSONS: PERSONS, schemas.CHARGES: CHARGES, schemas.DAMAGES: DAMAGES}
 # Amended and new records, made up for the test: crash 1 loses most units and gains a motorcycle, crash 6 is new.
@@ -103,6 +104,17 @@ def test_delivering_again_or_nothing_changes_nothing(deliveries):
         assert all(row["added"] == row["removed"] == 0 and row["rows_before"] == row["rows_after"] for row in summary.values())
 
 
+def test_replaced_rows_are_marked_until_the_next_delivery(spark):
+    path, kept = scratch_folder(spark, "report"), []
+    for delivery in (ROWS, AMENDED, NOTHING):
+        update_report(frames(spark, delivery), path)
+        rows = spark.read.parquet(f"{path}/{newest(spark, path).name}/{schemas.UNITS}").collect()
+        kept.append([sorted(row["CRASH_ID"] for row in rows if row["replaced"] is replaced) for replaced in (False, True)])
+    earlier = sorted(row[0] for row in UNITS)
+    later = sorted([crash for crash in earlier if crash != 1] + [row[0] for row in AMENDED[schemas.UNITS]])
+    assert kept == [[earlier, []], [later, [crash for crash in earlier if crash == 1]], [later, []]]
+
+
 def test_a_delivery_cut_short_leaves_no_trace(spark):
     path = scratch_folder(spark, "report")
     update_report(frames(spark, ROWS), path)
